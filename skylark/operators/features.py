@@ -27,7 +27,9 @@ DEFAULT_VOCAB_SIZE = 1 << 18
 # Vocabularies up to this many terms are broadcast to the document side of a join.
 BROADCAST_VOCAB_LIMIT = 2_000_000
 
-_EMPTY_TERMS = F.array().cast("array<struct<term:string,tf:bigint>>")
+
+def _empty_terms() -> Column:
+    return F.array().cast("array<struct<term:string,tf:bigint>>")
 
 
 def tokenize_text(text: Column, stopwords: Iterable[str], stem: bool = True) -> Column:
@@ -55,7 +57,7 @@ def term_counts(tokens: Column) -> Column:
                 ),
             )
 
-        return F.when(n > 0, F.transform(F.array(starts), per_starts).getItem(0)).otherwise(_EMPTY_TERMS)
+        return F.when(n > 0, F.transform(F.array(starts), per_starts).getItem(0)).otherwise(_empty_terms())
 
     return F.transform(F.array(F.array_sort(tokens)), per_sorted).getItem(0)
 

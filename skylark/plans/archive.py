@@ -170,3 +170,38 @@ def staged_tweet_archive(
     """Move staged index hits into the day/hour archive, each tweet once; returns the archive."""
     archive = archive or job_folder(spark, "staged_tweet_archive")
     return archive_staged_hits(spark, _hits(spark, tables_dir), archive, remove_staged)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the same tables (registered as views under their table names).
+
+FILTER_CONTENT_SQL = "SELECT * FROM archived_tweets WHERE content IS NOT NULL AND content <> 'null'"
+
+SCAN_PARQUET_SQL = "SELECT content, date, location, username FROM archived_tweets"
+
+SCAN_ARCHIVE_SQL = (
+    "SELECT content, date, location, username, split_part(object_key, '/', 1) AS folder, "
+    "substr(regexp_replace(object_key, '^[^/]*/', ''), 1, 2) AS hour "
+    "FROM archived_tweets WHERE object_key LIKE '%.parquet'"
+)
+
+ARCHIVE_UNIQUE_TWEETS_SQL = (
+    "SELECT content, date, location, username, count(*) AS copies, count(DISTINCT object_key) AS objects "
+    "FROM archived_tweets GROUP BY ALL"
+)
+
+ARCHIVE_TWEETS_SQL = (
+    "SELECT content, date, location, username, "
+    "(DATE '1970-01-01' + CAST(floor(epoch_us(date) / 86400000000) AS INTEGER)) AS day, "
+    "CAST(floor(epoch_us(date) / 3600000000) % 24 AS INTEGER) AS hour FROM archived_tweets"
+)
+
+SCAN_INDEX_SQL = (
+    "SELECT _id, _score, _source.content AS content, _source.date AS date, _source.location AS location, "
+    "_source.username AS username FROM search_hits"
+)
+
+UNWRAP_HITS_SQL = (
+    "SELECT _source.content AS content, _source.date AS date, _source.location AS location, "
+    "_source.username AS username FROM search_hits"
+)

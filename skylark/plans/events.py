@@ -69,3 +69,71 @@ __all__ = [
     "action_counts_by_device",
     "parse_time_24h",
 ]
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the same tables (registered as views under their table names).
+
+# ``obj`` is the line when it is a JSON object, else NULL; fields are only extracted from ``obj``.
+_OBJECT_OF = "CASE WHEN json_type(CASE WHEN json_valid({c}) THEN {c} END) = 'OBJECT' THEN {c} END"
+_TIME_TEXT = "json_extract_string(obj, '$.time')"
+_STRIPPED_TIME_TEXT = "json_extract_string(sobj, '$.time')"
+
+
+def _parsed_sql(time_expr: str) -> str:
+    return (
+        f"SELECT file_name, line_no, line, obj IS NULL AS not_json, {time_expr} AS time, "
+        f"json_extract_string(obj, '$.customer') AS customer, json_extract_string(obj, '$.action') AS action, "
+        f"json_extract_string(obj, '$.device') AS device "
+        f"FROM (SELECT *, {_OBJECT_OF.format(c='line')} AS obj FROM event_lines "
+        f"WHERE NOT regexp_full_match(line, '\\s*'))"
+    )
+
+
+def _time_24h_sql(t: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN timezone('UTC', try_strptime({t}, '%Y-%m-%d %H:%M:%S')) "
+        f"WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
+        f"THEN timezone('UTC', try_strptime({t}, '%Y-%m-%dT%H:%M:%SZ')) END"
+    )
+
+
+def _time_12h_sql(t: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} (AM|PM)') "
+        f"THEN timezone('UTC', try_strptime({t}, '%Y-%m-%d %I:%M:%S %p')) ELSE {_time_24h_sql(t)} END"
+    )
+
+
+SCAN_JSON_SQL = (
+    "SELECT file_name, line_no, time, customer, action, device FROM (" + _parsed_sql(_time_24h_sql(_TIME_TEXT)) + ")"
+)
+
+_PARSED_EVENTS = _parsed_sql(_time_12h_sql(_TIME_TEXT))
+
+DROP_INCOMPLETE_SQL = (
+    f"SELECT file_name, line_no, time, customer, action, device FROM ({_PARSED_EVENTS}) "
+    f"WHERE time IS NOT NULL AND customer IS NOT NULL AND action IS NOT NULL AND device IS NOT NULL"
+)
+
+EVENT_LINE_REJECTS_SQL = (
+    f"SELECT file_name, line_no, line, CASE WHEN not_json THEN 'not_json' WHEN time IS NULL THEN 'missing_time' "
+    f"WHEN customer IS NULL THEN 'missing_customer' WHEN action IS NULL THEN 'missing_action' "
+    f"WHEN device IS NULL THEN 'missing_device' END AS reason FROM ({_PARSED_EVENTS}) "
+    f"WHERE not_json OR time IS NULL OR customer IS NULL OR action IS NULL OR device IS NULL"
+)
+
+DEVICE_ACTION_REPORT_SQL = f"SELECT action, count(*) AS total_count FROM ({DROP_INCOMPLETE_SQL}) GROUP BY action"
+
+ACTION_COUNTS_BY_DEVICE_SQL = (
+    f"SELECT device, action, count(*) AS events FROM ({DROP_INCOMPLETE_SQL}) GROUP BY device, action"
+)
+
+REPAIR_TIMESTAMPS_SQL = (
+    f"SELECT file_name, line_no, stripped, {_time_24h_sql(_STRIPPED_TIME_TEXT)} AS time_strip, "
+    f"{_time_12h_sql(_TIME_TEXT)} AS time_parse "
+    f"FROM (SELECT *, {_OBJECT_OF.format(c='line')} AS obj, {_OBJECT_OF.format(c='stripped')} AS sobj "
+    "FROM (SELECT file_name, line_no, line, regexp_replace(line, '^(.*?) (AM|PM)', '\\1', 's') AS stripped "
+    "FROM event_lines WHERE NOT regexp_full_match(line, '\\s*')))"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.splitting import split_on_spaces
 from skylark.operators.words import count_words, report_lines, stepped_word_scores
-from skylark.plans.common import stopwords, table
+from skylark.plans.common import LEXICON_SQL, SPACE_SPLIT, java_split_sql, stopwords, table
 from skylark.session import job_folder
 from skylark.sources.text import as_read_line
 from skylark.sources.text import scan_text as read_lines
@@ -45,3 +45,22 @@ def stepped_word_count(spark: SparkSession, tables_dir: str, step: int = 1) -> D
 def stopword_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``(language, word)`` lexicon from the stopword file lines."""
     return stopwords(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the same tables (registered as views under their table names).
+
+SCAN_TEXT_SQL = "SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS value FROM text_lines"
+
+_LINE_WORDS = java_split_sql("regexp_replace(line, '\\r$', '')", SPACE_SPLIT)
+
+STEPPED_WORD_COUNT_SQL = (
+    f"SELECT word, count(*) AS score FROM (SELECT unnest({_LINE_WORDS}) AS word FROM text_lines) GROUP BY word"
+)
+
+FILE_WORD_REPORT_SQL = (
+    f"SELECT word, count(*) AS count, word || ': ' || CAST(count(*) AS VARCHAR) AS line "
+    f"FROM (SELECT unnest({_LINE_WORDS}) AS word FROM text_lines) GROUP BY word"
+)
+
+STOPWORD_TABLE_SQL = f"WITH {LEXICON_SQL} SELECT language, word FROM lexicon"

@@ -27,7 +27,20 @@ from skylark.operators.tweets import (
 )
 from skylark.operators.tweets import posts_per_user as per_user
 from skylark.operators.words import count_words, explode_words
-from skylark.plans.common import english_stopwords, lexicon, table
+from skylark.plans.common import (
+    ASCII_TOKENS_SQL,
+    LEXICON_SQL,
+    SPACE_SPLIT,
+    WHITESPACE_SPLIT,
+    WORDPUNCT_TOKENS_SQL,
+    english_stopwords,
+    java_split_sql,
+    labelled_sql,
+    lexicon,
+    scores_sql,
+    table,
+    utc_day_sql,
+)
 from skylark.session import job_folder
 
 # Keywords tracked by default, as the tests of keyword jobs use them.
@@ -353,3 +366,132 @@ def keyword_tweet_publish(
     if bootstrap_servers:
         publish_to_topic(tweets, bootstrap_servers, topic)
     return tweets
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the same tables (registered as views under their table names).
+
+_SPACE_WORDS = java_split_sql("text", SPACE_SPLIT)
+_WHITESPACE_WORDS = java_split_sql("text", WHITESPACE_SPLIT)
+_CLEAN_TOKENS = r"regexp_extract_all(lower(regexp_replace(text, '<[^\n]+?>|[^a-zA-Z]', ' ', 'g')), '[a-z]+')"
+
+
+def _positions(list_sql: str, name: str, source: str = "statuses") -> str:
+    return (
+        f"SELECT status_id, CAST(unnest(range(len(l))) AS INTEGER) AS pos, unnest(l) AS {name} "
+        f"FROM (SELECT status_id, {list_sql} AS l FROM {source} WHERE text IS NOT NULL)"
+    )
+
+
+WORDS_BY_SPACE_SQL = _positions(_SPACE_WORDS, "word")
+WORDS_BY_WHITESPACE_SQL = _positions(_WHITESPACE_WORDS, "word")
+ASCII_TOKENS_BY_POST_SQL = _positions(ASCII_TOKENS_SQL, "token")
+WORDPUNCT_TOKENS_BY_POST_SQL = _positions(WORDPUNCT_TOKENS_SQL, "token")
+CLEAN_TOKENS_BY_POST_SQL = _positions(_CLEAN_TOKENS, "token")
+REMOVE_STOPWORDS_SQL = (
+    f"WITH {LEXICON_SQL},\n"
+    f"kept AS (SELECT status_id, list_filter({_CLEAN_TOKENS}, lambda t: NOT list_contains(en_words, t)) AS l "
+    f"FROM statuses, lists WHERE text IS NOT NULL)\n"
+    f"SELECT status_id, CAST(unnest(range(len(l))) AS INTEGER) AS pos, unnest(l) AS token FROM kept"
+)
+
+WORD_COUNT_SQL = (
+    f"SELECT word, count(*) AS count FROM (SELECT unnest({_WHITESPACE_WORDS}) AS word FROM statuses) GROUP BY word"
+)
+
+ENGLISH_WORD_COUNT_SQL = labelled_sql("text", "ascii") + (
+    f"SELECT word, count(*) AS total FROM (SELECT unnest({_SPACE_WORDS}) AS word FROM labelled "
+    f"WHERE language = 'english') GROUP BY word"
+)
+
+ENGLISH_WORD_COUNT_BY_DAY_SQL = labelled_sql("created_at, text", "ascii") + (
+    f"SELECT day, word, count(*) AS total FROM (SELECT {utc_day_sql('created_at')} AS day, "
+    f"unnest({_SPACE_WORDS}) AS word FROM labelled WHERE language = 'english') GROUP BY day, word"
+)
+
+LANGUAGE_SCORES_SQL = (
+    f"WITH {LEXICON_SQL},\n"
+    f"toks AS (SELECT status_id, {ASCII_TOKENS_SQL} AS a, {WORDPUNCT_TOKENS_SQL} AS u "
+    f"FROM statuses WHERE text IS NOT NULL)\n"
+    f"SELECT status_id, 'unicode' AS profile, CAST(en AS INTEGER) AS english, CAST(es AS INTEGER) AS spanish, "
+    f"CAST(it AS INTEGER) AS italian, CAST(fr AS INTEGER) AS french "
+    f"FROM (SELECT status_id, {scores_sql('u')} FROM toks, lists)\n"
+    f"UNION ALL\n"
+    f"SELECT status_id, 'ascii', CAST(en AS INTEGER), CAST(es AS INTEGER), CAST(it AS INTEGER), CAST(fr AS INTEGER) "
+    f"FROM (SELECT status_id, {scores_sql('a')} FROM toks, lists)"
+)
+
+
+def _label_sql(profile: str) -> str:
+    return labelled_sql("status_id", profile) + (
+        "SELECT s.status_id, l.language FROM statuses s LEFT JOIN "
+        "(SELECT DISTINCT status_id, language FROM labelled) l ON s.status_id = l.status_id"
+    )
+
+
+DETECT_LANGUAGE_ASCII_SQL = _label_sql("ascii")
+DETECT_LANGUAGE_UNICODE_SQL = _label_sql("unicode")
+
+DETECTOR_DISAGREEMENT_SQL = (
+    f"WITH u AS ({labelled_sql('status_id', 'unicode')} SELECT DISTINCT status_id, language FROM labelled),\n"
+    f"a AS ({labelled_sql('status_id', 'ascii')} SELECT DISTINCT status_id, language FROM labelled)\n"
+    f"SELECT u.status_id, u.language AS unicode_label, a.language AS ascii_label "
+    f"FROM u JOIN a ON u.status_id = a.status_id WHERE u.language <> a.language"
+)
+
+FILTER_LANGUAGE_SQL = labelled_sql("status_id, text", "ascii") + (
+    "SELECT status_id, text FROM labelled WHERE language = 'english'"
+)
+
+ROUTE_LANGUAGES_SQL = labelled_sql("status_id, text", "ascii") + "SELECT status_id, language, text FROM labelled"
+
+LANGUAGE_SHARE_BY_DAY_SQL = (
+    f"WITH u AS ({labelled_sql('status_id, created_at', 'unicode')} "
+    f"SELECT DISTINCT status_id, created_at, 'unicode' AS profile, language FROM labelled),\n"
+    f"a AS ({labelled_sql('status_id, created_at', 'ascii')} "
+    f"SELECT DISTINCT status_id, created_at, 'ascii' AS profile, language FROM labelled),\n"
+    f"c AS (SELECT {utc_day_sql('created_at')} AS day, profile, language, count(DISTINCT status_id) AS posts "
+    f"FROM (SELECT * FROM u UNION ALL SELECT * FROM a) GROUP BY ALL)\n"
+    f"SELECT day, profile, language, posts, posts / sum(posts) OVER (PARTITION BY day, profile) AS share FROM c"
+)
+
+TOP_WORDS_BY_LANGUAGE_SQL = labelled_sql("text", "ascii") + (
+    ", own AS (SELECT language, list(word) AS words FROM lexicon GROUP BY language),\n"
+    f"toks AS (SELECT l.language, unnest({ASCII_TOKENS_SQL}) AS token FROM labelled l),\n"
+    "counts AS (SELECT t.language, t.token, count(*) AS count FROM toks t LEFT JOIN own o ON o.language = t.language "
+    "WHERE t.token <> '' AND NOT list_contains(coalesce(o.words, []::VARCHAR[]), t.token) GROUP BY ALL)\n"
+    "SELECT language, CAST(rank AS INTEGER) AS rank, token, count FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY language ORDER BY count DESC, token ASC) AS rank FROM counts) WHERE rank <= 10"
+)
+
+KEYWORD_MENTIONS_BY_HOUR_SQL = (
+    f"SELECT to_timestamp(floor(epoch_us(created_at) / 3600000000) * 3600) AS hour, keyword, "
+    f"count(DISTINCT status_id) AS posts FROM (SELECT status_id, created_at, "
+    f"unnest(list_intersect({WORDPUNCT_TOKENS_SQL}, ['covid', 'quarantine', 'virus'])) AS keyword "
+    f"FROM statuses WHERE text IS NOT NULL) GROUP BY ALL"
+)
+
+TRACK_KEYWORDS_SQL = (
+    f"SELECT status_id, text, matched FROM (SELECT status_id, text, "
+    f"list_sort(list_intersect({WORDPUNCT_TOKENS_SQL}, ['covid', 'quarantine'])) AS matched "
+    f"FROM statuses WHERE text IS NOT NULL) WHERE len(matched) > 0"
+)
+
+POSTS_PER_USER_SQL = (
+    "SELECT \"user\".screen_name AS screen_name, count(DISTINCT status_id) AS posts, "
+    "min(created_at) AS first_post, max(created_at) AS last_post FROM statuses GROUP BY 1"
+)
+
+PREVIEW_SQL = "SELECT status_id, created_at, text FROM statuses ORDER BY created_at DESC, status_id DESC LIMIT 20"
+
+DEDUPE_STATUSES_SQL = "SELECT DISTINCT ON (status_id) status_id, created_at, text, \"user\", received_at FROM statuses"
+
+SEQUENCE_IDS_SQL = (
+    "SELECT row_number() OVER (ORDER BY created_at, status_id) AS id, status_id, created_at FROM statuses"
+)
+
+STATUS_TO_TWEET_SQL = (
+    "SELECT status_id, \"user\".name AS name, \"user\".screen_name AS screename, "
+    "coalesce(\"user\".location, 'none') AS location, text AS tweet_content, "
+    "date_trunc('millisecond', created_at) AS tweet_time FROM statuses"
+)

@@ -85,3 +85,16 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str, min_share: float =
     return counts.select("word", (F.col("n") / F.lit(float(total))).alias("share")).where(
         F.col("share") >= F.lit(min_share)
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the same tables (registered as views under their table names).
+
+TOPIC_DUMP_SQL = 'SELECT key, value, "partition", "offset" FROM tweet_records'
+
+TOPIC_REPLAY_SQL = (
+    'WITH r AS (SELECT "partition", (min("offset") + max("offset")) // 2 AS start FROM tweet_records '
+    'GROUP BY "partition" ORDER BY "partition" LIMIT 2) '
+    'SELECT t."partition", t."offset", t.key, t.value, t."timestamp" FROM tweet_records t '
+    'JOIN r ON t."partition" = r."partition" AND t."offset" >= r.start'
+)
