@@ -19,13 +19,17 @@ WORDPUNCT_PATTERN = r"(?U)[\p{L}\p{N}_]+|[^\p{L}\p{N}_\s]+"
 CLEAN_PATTERN = r"<[^\n]+?>|[^a-zA-Z]"
 
 
-def ascii_tokens(text: Column) -> Column:
+def ascii_tokens(text: Column, exact: bool = True) -> Column:
     """Delete all but ASCII letters and spaces, lower-case, split at runs of spaces.
 
     Accented letters, digits, tabs and newlines vanish, so words around a newline fuse.
-    A leading space run gives one empty first token; a text left empty gives one empty token.
+    With ``exact`` the empty tokens follow Java's ``split``: a leading space run gives one empty
+    first token and a text left empty gives one empty token.  Without it, empty tokens may appear
+    anywhere; that form references ``text`` once and suits lookups, where empty tokens never match.
     """
     letters = F.lower(F.regexp_replace(text, "[^a-zA-Z ]", ""))
+    if not exact:
+        return F.split(letters, " +", -1)
     return split_on_space_runs(letters)
 
 

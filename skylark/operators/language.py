@@ -30,9 +30,10 @@ TIE_ORDER = {
     "unicode": ("english", "spanish", "italian", "french"),
     "ascii": ("spanish", "english", "italian", "french"),
 }
+# Tokenizers for scoring; empty tokens never match a stopword, so the ascii split need not drop them.
 TOKENIZERS: dict[str, Callable[[Column], Column]] = {
     "unicode": wordpunct_tokens,
-    "ascii": ascii_tokens,
+    "ascii": lambda text: ascii_tokens(text, exact=False),
 }
 
 # Upper bound on lexicon words carried as literals in a plan.

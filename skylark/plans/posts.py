@@ -187,7 +187,8 @@ def top_words_by_language(spark: SparkSession, tables_dir: str, k: int = 10) ->
     posts = _statuses(spark, tables_dir).where(F.col("text").isNotNull())
     text = F.col("text")
     labelled = posts.select(
-        lang.language_label(text, lex, "ascii").alias("language"), ascii_token_array(text).alias("tokens")
+        lang.language_label(text, lex, "ascii").alias("language"),
+        ascii_token_array(text, exact=False).alias("tokens"),
     )
     own_words = F.create_map(
         *[x for name in lang.LANGUAGES for x in (F.lit(name), F.array(*[F.lit(w) for w in lex.get(name, [])]).cast("array<string>"))]
