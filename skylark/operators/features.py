@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.porter import stem_token_arrays
 from skylark.functions.tokens import clean_tokens, remove_words
+from skylark.operators.words import explode_present
 
 # MLlib's default vocabulary size.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -65,7 +66,7 @@ def term_counts(tokens: Column) -> Column:
 def term_statistics(documents: DataFrame, terms_col: str = "terms") -> DataFrame:
     """Per term: ``term_count`` (total occurrences) and ``doc_freq`` (documents containing it)."""
     return (
-        documents.select(F.explode(terms_col).alias("_t"))
+        explode_present(documents, F.col(terms_col), "_t")
         .groupBy(F.col("_t.term").alias("term"))
         .agg(F.sum("_t.tf").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
     )
@@ -114,7 +115,7 @@ def term_frequencies(
 ) -> DataFrame:
     """One row per document and vocabulary term in it: ``[keep], term, <vocabulary columns>, tf``."""
     vocabulary_columns = vocabulary_columns or ["index"]
-    exploded = documents.select(*keep, F.explode(terms_col).alias("_t")).select(
+    exploded = explode_present(documents, F.col(terms_col), "_t", keep).select(
         *keep, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf")
     )
     side = _vocabulary_side(vocabulary.select("term", *vocabulary_columns), vocab_size)

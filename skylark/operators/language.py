@@ -104,7 +104,7 @@ def language_scores(
         )
     return (
         posts.where(text.isNotNull())
-        .select(*keep, F.explode(F.array(*per_profile)).alias("_s"))
+        .select(*keep, F.explode_outer(F.array(*per_profile)).alias("_s"))
         .select(*keep, "_s.profile", *[F.col(f"_s.{l}").cast("int").alias(l) for l in LANGUAGES])
     )
 

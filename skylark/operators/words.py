@@ -10,22 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def explode_present(frame: DataFrame, array: Column, name: str, keep: list[str] | None = None) -> DataFrame:
+    """One row per element of ``array``: the ``keep`` columns and the element as ``name``.
+
+    Empty and NULL arrays give no row.  The outer generator plus a NULL filter is used because a
+    plain ``explode`` makes Spark infer a ``size(array) > 0`` filter below the generator, which
+    copies the whole array expression (tokenizers, labels) and evaluates it twice per row.
+    """
+    keep = keep or []
+    return frame.select(*keep, F.explode_outer(array).alias(name)).where(F.col(name).isNotNull())
+
+
 def explode_words(frame: DataFrame, words: Column, keep: list[str] | None = None, name: str = "word") -> DataFrame:
     """One row per element of the ``words`` array: the ``keep`` columns, ``pos`` (0-based) and ``name``."""
     keep = keep or []
-    return frame.select(*keep, F.posexplode(words).alias("pos", name)).withColumn(
-        "pos", F.col("pos").cast("int")
+    return (
+        frame.select(*keep, F.posexplode_outer(words).alias("pos", name))
+        .where(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("int"))
     )
 
 
 def count_words(frame: DataFrame, words: Column, name: str = "count", by: list[str] | None = None) -> DataFrame:
     """Occurrences of each distinct word (and ``by`` keys): ``[*by], word, <name>``."""
     by = by or []
-    return (
-        frame.select(*by, F.explode(words).alias("word"))
-        .groupBy(*by, "word")
-        .agg(F.count(F.lit(1)).alias(name))
-    )
+    return explode_present(frame, words, "word", by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias(name))
 
 
 def stepped_score(occurrences: Column, step: int) -> Column:

@@ -26,7 +26,7 @@ from skylark.operators.tweets import (
     track_keywords as keep_keyword_posts,
 )
 from skylark.operators.tweets import posts_per_user as per_user
-from skylark.operators.words import count_words, explode_words
+from skylark.operators.words import count_words, explode_present, explode_words
 from skylark.plans.common import (
     ASCII_TOKENS_SQL,
     LEXICON_SQL,
@@ -171,7 +171,7 @@ def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("ascii").alias("profile"), lang.language_label(text, lex, "ascii").alias("language")),
     )
     counts = (
-        posts.select(utc_day(F.col("created_at")).alias("day"), F.explode(labels).alias("_l"))
+        posts.select(utc_day(F.col("created_at")).alias("day"), F.explode_outer(labels).alias("_l"))
         .select("day", "_l.profile", "_l.language")
         .where(F.col("language").isNotNull())
         .groupBy("day", "profile", "language")
@@ -235,9 +235,8 @@ def english_word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_words_by_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, a HyperLogLog++ estimate of the distinct non-empty words written."""
-    words = _statuses(spark, tables_dir).select(
-        utc_day(F.col("created_at")).alias("day"), F.explode(split_on_whitespace(F.col("text"))).alias("word")
-    ).where(F.col("word") != "")
+    days = _statuses(spark, tables_dir).select(utc_day(F.col("created_at")).alias("day"), "text")
+    words = explode_present(days, split_on_whitespace(F.col("text")), "word", ["day"]).where(F.col("word") != "")
     return words.groupBy("day").agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
@@ -249,11 +248,8 @@ def keyword_mentions_by_hour(
 ) -> DataFrame:
     """Per UTC hour and keyword, the distinct posts mentioning it."""
     statuses = _statuses(spark, tables_dir)
-    mentions = statuses.select(
-        "status_id",
-        utc_hour_start(F.col("created_at")).alias("hour"),
-        F.explode(keyword_matches(F.col("text"), keywords)).alias("keyword"),
-    )
+    hours = statuses.select("status_id", utc_hour_start(F.col("created_at")).alias("hour"), "text")
+    mentions = explode_present(hours, keyword_matches(F.col("text"), keywords), "keyword", ["status_id", "hour"])
     return mentions.groupBy("hour", "keyword").agg(F.countDistinct("status_id").alias("posts"))
 
 

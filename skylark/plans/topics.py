@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.splitting import split_on_whitespace
 from skylark.operators import topics as tp
+from skylark.operators.words import explode_present
 from skylark.plans.common import table
 from skylark.sources import topics as src
 
@@ -77,7 +78,7 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str, min_share: float =
     is reported and no word under 0.5% is; reported shares are exact.
     """
     text = src.message_text(table(spark, tables_dir, "text_records"))
-    words = text.select(F.explode(split_on_whitespace(F.col("value"))).alias("word")).where(F.col("word") != "")
+    words = explode_present(text, split_on_whitespace(F.col("value")), "word").where(F.col("word") != "")
     total = words.count()
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     if total == 0:
