@@ -57,18 +57,20 @@ def load_lexicon(stopwords: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> di
     return {lang: sorted(words) for lang, words in lexicon.items()}
 
 
-def _word_array(words: list[str]) -> Column:
+def _hits(distinct_tokens: Column, words: list[str]) -> Column:
     if not words:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(w) for w in words])
+        return F.lit(0)
+    # ``isin`` over a literal list becomes a hash-set lookup built once per plan.
+    return F.size(F.filter(distinct_tokens, lambda t: t.isin(words)))
 
 
-def score_columns(tokens: Column, lexicon: Lexicon) -> dict[str, Column]:
-    """Per language, the number of distinct tokens found in its word list."""
-    return {
-        lang: F.size(F.array_intersect(tokens, _word_array(list(lexicon.get(lang, [])))))
-        for lang in LANGUAGES
-    }
+def score_columns(distinct_tokens: Column, lexicon: Lexicon) -> dict[str, Column]:
+    """Per language, the number of the (already distinct) tokens found in its word list.
+
+    ``distinct_tokens`` should be a bound value (a column or lambda variable); it is read once per
+    language.
+    """
+    return {lang: _hits(distinct_tokens, list(lexicon.get(lang, []))) for lang in LANGUAGES}
 
 
 def best_language(scores: Mapping[str, Column], order: tuple[str, ...]) -> Column:
@@ -86,7 +88,9 @@ def language_label(text: Column, lexicon: Lexicon, profile: str = "ascii") -> Co
         raise ValueError(f"profile must be one of {PROFILES}")
     tokens = TOKENIZERS[profile](text)
     order = TIE_ORDER[profile]
-    bound = F.transform(F.array(tokens), lambda t: best_language(score_columns(t, lexicon), order))
+    bound = F.transform(
+        F.array(F.array_distinct(tokens)), lambda t: best_language(score_columns(t, lexicon), order)
+    )
     return F.when(text.isNotNull(), bound.getItem(0))
 
 
@@ -96,12 +100,17 @@ def language_scores(
     """Per post with non-NULL text and per profile: ``profile`` and one score column per language."""
     keep = keep or []
     text = F.col(text_col)
-    per_profile = []
-    for profile in PROFILES:
-        scores = score_columns(TOKENIZERS[profile](text), lexicon)
-        per_profile.append(
-            F.struct(F.lit(profile).alias("profile"), *[scores[l].alias(l) for l in LANGUAGES])
-        )
+    def scorer(profile: str) -> Callable[[Column], Column]:
+        def scored(tokens: Column) -> Column:
+            scores = score_columns(tokens, lexicon)
+            return F.struct(F.lit(profile).alias("profile"), *[scores[l].alias(l) for l in LANGUAGES])
+
+        return scored
+
+    # Bind each profile's distinct tokens once per row; the four scores read the bound value.
+    per_profile = [
+        F.transform(F.array(F.array_distinct(TOKENIZERS[p](text))), scorer(p)).getItem(0) for p in PROFILES
+    ]
     return (
         posts.where(text.isNotNull())
         .select(*keep, F.explode_outer(F.array(*per_profile)).alias("_s"))
