@@ -65,6 +65,26 @@ def archive_tweets(spark: SparkSession, tables_dir: str, output: str | None = No
     return spark.read.parquet(output).select(*arch.ARCHIVE_COLUMNS, "day", "hour")
 
 
+def archive_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folder and hour pairs shared by several archive objects, which a per-object download into
+    ``<folder>/<hour>.parquet`` would overwrite: ``folder, hour, objects, rows, lost_rows``.
+
+    ``lost_rows`` counts the rows of all but the largest object of the pair (the least a single
+    surviving file loses).
+    """
+    rows = _archived(spark, tables_dir).where(F.col("object_key").endswith(".parquet"))
+    key = F.col("object_key")
+    per_object = rows.groupBy(
+        arch.object_folder(key).alias("folder"), arch.object_hour(key).alias("hour"), "object_key"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_object.groupBy("folder", "hour")
+        .agg(F.count(F.lit(1)).alias("objects"), F.sum("n").alias("rows"), F.max("n").alias("_largest"))
+        .where(F.col("objects") > 1)
+        .select("folder", "hour", "objects", "rows", (F.col("rows") - F.col("_largest")).alias("lost_rows"))
+    )
+
+
 def archive_unique_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct tweet with its number of copies and of distinct objects holding it."""
     return _archived(spark, tables_dir).groupBy(*arch.ARCHIVE_COLUMNS).agg(
@@ -148,12 +168,13 @@ def archive_staged_hits(
     rows = staged_rows(hits)
     if _path_exists(spark, archive):
         done = spark.read.parquet(archive).select("_id", "day", "hour")
-        cond = (
-            (rows["_id"] == done["_id"])
-            & rows["day"].eqNullSafe(done["day"])
-            & rows["hour"].eqNullSafe(done["hour"])
+        # Dated rows join on the partition columns, so only the archive folders of the staged days
+        # and hours are read (dynamic partition pruning); undated rows meet the NULL folder only.
+        dated = rows.where(F.col("day").isNotNull()).join(done, ["_id", "day", "hour"], "left_anti")
+        undated = rows.where(F.col("day").isNull()).join(
+            done.where(F.col("day").isNull()).select("_id"), ["_id"], "left_anti"
         )
-        rows = rows.join(done, cond, "left_anti")
+        rows = dated.unionByName(undated)
     write_day_hour_archive(rows.select(*STAGED_COLUMNS), archive, mode="append")
     archived = spark.read.parquet(archive).select(*STAGED_COLUMNS)
     if remove_staged is not None:
@@ -185,6 +206,13 @@ SCAN_ARCHIVE_SQL = (
     "FROM archived_tweets WHERE object_key LIKE '%.parquet'"
 )
 
+ARCHIVE_KEY_COLLISIONS_SQL = (
+    "SELECT folder, hour, count(*) AS objects, sum(n) AS rows, sum(n) - max(n) AS lost_rows FROM ("
+    "SELECT split_part(object_key, '/', 1) AS folder, substr(regexp_replace(object_key, '^[^/]*/', ''), 1, 2) AS hour, "
+    "object_key, count(*) AS n FROM archived_tweets WHERE object_key LIKE '%.parquet' GROUP BY ALL) "
+    "GROUP BY folder, hour HAVING count(*) > 1"
+)
+
 ARCHIVE_UNIQUE_TWEETS_SQL = (
     "SELECT content, date, location, username, count(*) AS copies, count(DISTINCT object_key) AS objects "
     "FROM archived_tweets GROUP BY ALL"

@@ -157,7 +157,9 @@ def route_languages(spark: SparkSession, tables_dir: str, output: str | None = N
     routed = _statuses(spark, tables_dir).select(
         "status_id", lang.language_label(F.col("text"), lex, "ascii").alias("language"), "text"
     ).where(F.col("language").isNotNull())
-    routed.repartition("language").write.mode("overwrite").partitionBy("language").parquet(output)
+    # Rebalance groups rows by language folder while adaptive execution splits a large language
+    # over many tasks (a plain repartition by language would put each language in one task).
+    routed.hint("rebalance", "language").write.mode("overwrite").partitionBy("language").parquet(output)
     return spark.read.parquet(output).select("status_id", "language", "text")
 
 

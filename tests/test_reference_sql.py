@@ -36,6 +36,7 @@ CASES = [
     ("scan_parquet", archive.scan_parquet, archive.SCAN_PARQUET_SQL),
     ("scan_archive", archive.scan_archive, archive.SCAN_ARCHIVE_SQL),
     ("archive_unique_tweets", archive.archive_unique_tweets, archive.ARCHIVE_UNIQUE_TWEETS_SQL),
+    ("archive_key_collisions", archive.archive_key_collisions, archive.ARCHIVE_KEY_COLLISIONS_SQL),
     ("archive_tweets", archive.archive_tweets, archive.ARCHIVE_TWEETS_SQL),
     ("scan_index", archive.scan_index, archive.SCAN_INDEX_SQL),
     ("unwrap_hits", archive.unwrap_hits, archive.UNWRAP_HITS_SQL),
