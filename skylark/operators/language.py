@@ -130,3 +130,89 @@ def filter_language(
 ) -> DataFrame:
     """Posts whose label under ``profile`` equals ``language`` (NULL text is never kept)."""
     return posts.where(language_label(F.col(text_col), lexicon, profile) == F.lit(language))
+
+
+# ---------------------------------------------------------------- lexicons beyond the literal bound
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
+def joined_scores(posts: DataFrame, stopwords: DataFrame, profile: str, text_col: str = "text") -> DataFrame:
+    """Scores per distinct text, by joining its distinct tokens with the ``(language, word)`` table.
+
+    Texts are keyed by a SHA-256 digest, so repeated texts are scored once and only the digest is
+    shuffled with the tokens.  Returns ``_digest`` and one score column per language.
+    """
+    texts = (
+        posts.where(F.col(text_col).isNotNull())
+        .select(_digest(F.col(text_col)).alias("_digest"), F.col(text_col).alias("_text"))
+        .dropDuplicates(["_digest"])
+    )
+    tokens = texts.select(
+        "_digest", F.explode_outer(F.array_distinct(TOKENIZERS[profile](F.col("_text")))).alias("_token")
+    ).where(F.col("_token").isNotNull())
+    words = stopwords.select(F.col("language").alias("_language"), F.col("word").alias("_token")).distinct()
+    hits = tokens.join(words, "_token").groupBy("_digest", "_language").agg(F.count(F.lit(1)).alias("_n"))
+    scores = hits.groupBy("_digest").agg(
+        *[F.sum(F.when(F.col("_language") == lang, F.col("_n")).otherwise(0)).cast("int").alias(lang) for lang in LANGUAGES]
+    )
+    return texts.select("_digest").join(scores, "_digest", "left").select(
+        "_digest", *[F.coalesce(F.col(lang), F.lit(0)).alias(lang) for lang in LANGUAGES]
+    )
+
+
+def label_posts_joined(
+    posts: DataFrame, stopwords: DataFrame, profile: str = "ascii", text_col: str = "text", name: str = "language"
+) -> DataFrame:
+    """``label_posts`` for a lexicon of any size: scores come from a join, not from literals."""
+    scores = joined_scores(posts, stopwords, profile, text_col)
+    keyed = posts.withColumn("_digest", F.when(F.col(text_col).isNotNull(), _digest(F.col(text_col))))
+    labelled = keyed.join(scores, "_digest", "left")
+    label = best_language({lang: F.col(lang) for lang in LANGUAGES}, TIE_ORDER[profile])
+    return labelled.withColumn(name, F.when(F.col(text_col).isNotNull(), label)).drop("_digest", *LANGUAGES)
+
+
+def language_scores_joined(
+    posts: DataFrame, stopwords: DataFrame, text_col: str = "text", keep: list[str] | None = None
+) -> DataFrame:
+    """``language_scores`` for a lexicon of any size."""
+    keep = keep or []
+    rows = posts.where(F.col(text_col).isNotNull()).select(*keep, text_col)
+    keyed = rows.withColumn("_digest", _digest(F.col(text_col)))
+    out = []
+    for profile in PROFILES:
+        scores = joined_scores(rows, stopwords, profile, text_col)
+        out.append(
+            keyed.join(scores, "_digest").select(*keep, F.lit(profile).alias("profile"), *LANGUAGES)
+        )
+    return out[0].unionByName(out[1])
+
+
+def label_posts_auto(
+    posts: DataFrame,
+    stopwords: DataFrame,
+    profile: str = "ascii",
+    text_col: str = "text",
+    name: str = "language",
+    max_words: int = MAX_LEXICON_WORDS,
+) -> DataFrame:
+    """Label posts, with the lexicon as literals when it is within ``max_words``, else by a join."""
+    try:
+        lexicon = load_lexicon(stopwords, max_words)
+    except LexiconTooLarge:
+        return label_posts_joined(posts, stopwords, profile, text_col, name)
+    return posts.withColumn(name, language_label(F.col(text_col), lexicon, profile))
+
+
+def language_scores_auto(
+    posts: DataFrame, stopwords: DataFrame, text_col: str = "text", keep: list[str] | None = None,
+    max_words: int = MAX_LEXICON_WORDS,
+) -> DataFrame:
+    """Per-profile scores, with literal lexicons within ``max_words``, else by a join."""
+    try:
+        lexicon = load_lexicon(stopwords, max_words)
+    except LexiconTooLarge:
+        return language_scores_joined(posts, stopwords, text_col, keep)
+    return language_scores(posts, lexicon, text_col, keep)

@@ -35,6 +35,7 @@ from skylark.plans.common import (
     WORDPUNCT_TOKENS_SQL,
     english_stopwords,
     java_split_sql,
+    stopwords,
     labelled_sql,
     lexicon,
     scores_sql,
@@ -108,14 +109,12 @@ def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per post and profile, the distinct stopword hits per language."""
-    return lang.language_scores(_statuses(spark, tables_dir), lexicon(spark, tables_dir), keep=["status_id"])
+    return lang.language_scores_auto(_statuses(spark, tables_dir), stopwords(spark, tables_dir), keep=["status_id"])
 
 
 def _labels(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
-    lex = lexicon(spark, tables_dir)
-    return _statuses(spark, tables_dir).select(
-        "status_id", lang.language_label(F.col("text"), lex, profile).alias("language")
-    )
+    posts = _statuses(spark, tables_dir).select("status_id", "text")
+    return lang.label_posts_auto(posts, stopwords(spark, tables_dir), profile).select("status_id", "language")
 
 
 def detect_language_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,18 +144,30 @@ def filter_language(
     spark: SparkSession, tables_dir: str, language: str = "english", profile: str = "ascii"
 ) -> DataFrame:
     """Posts labelled ``language`` under ``profile``: ``status_id, text``."""
-    lex = lexicon(spark, tables_dir)
     posts = _statuses(spark, tables_dir).select("status_id", "text")
+    return _keep_language(spark, tables_dir, posts, language, profile)
+
+
+def _keep_language(spark: SparkSession, tables_dir: str, posts: DataFrame, language: str, profile: str) -> DataFrame:
+    """Rows of ``posts`` whose ``text`` has the label ``language`` under ``profile``."""
+    table = stopwords(spark, tables_dir)
+    try:
+        lex = lang.load_lexicon(table)
+    except lang.LexiconTooLarge:
+        labelled = lang.label_posts_joined(posts, table, profile, name="_label")
+        return labelled.where(F.col("_label") == F.lit(language)).drop("_label")
     return lang.filter_language(posts, lex, language, profile)
 
 
 def route_languages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write each labelled post into the folder of its ascii label; returns the routed rows."""
-    lex = lexicon(spark, tables_dir)
     output = output or job_folder(spark, "route_languages")
-    routed = _statuses(spark, tables_dir).select(
-        "status_id", lang.language_label(F.col("text"), lex, "ascii").alias("language"), "text"
-    ).where(F.col("language").isNotNull())
+    posts = _statuses(spark, tables_dir).select("status_id", "text")
+    routed = (
+        lang.label_posts_auto(posts, stopwords(spark, tables_dir), "ascii")
+        .select("status_id", "language", "text")
+        .where(F.col("language").isNotNull())
+    )
     # Rebalance groups rows by language folder while adaptive execution splits a large language
     # over many tasks (a plain repartition by language would put each language in one task).
     routed.hint("rebalance", "language").write.mode("overwrite").partitionBy("language").parquet(output)
@@ -216,9 +227,8 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def english_posts(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("text",)) -> DataFrame:
     """Rows labelled english by the ascii profile (repeats kept)."""
-    lex = lexicon(spark, tables_dir)
     posts = _statuses(spark, tables_dir).select(*columns)
-    return lang.filter_language(posts, lex, "english", "ascii")
+    return _keep_language(spark, tables_dir, posts, "english", "ascii")
 
 
 def english_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

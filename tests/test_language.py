@@ -68,3 +68,21 @@ def test_lexicon_bound_is_enforced(spark):
     except lang.LexiconTooLarge:
         return
     raise AssertionError("oversize lexicon was accepted")
+
+
+def test_join_path_equals_literal_path(spark, small_tables):
+    from skylark.plans.common import stopwords
+
+    table = stopwords(spark, small_tables)
+    posts = spark.read.parquet(f"{small_tables}/statuses.parquet").select("status_id", "text")
+    lex = lang.load_lexicon(table)
+    for profile in lang.PROFILES:
+        literal = lang.label_posts(posts, lex, profile).select("status_id", "text", "language")
+        joined = lang.label_posts_joined(posts, table, profile).select("status_id", "text", "language")
+        assert literal.exceptAll(joined).count() == 0 and joined.exceptAll(literal).count() == 0
+    literal_scores = lang.language_scores(posts, lex, keep=["status_id"])
+    joined_scores = lang.language_scores_joined(posts, table, keep=["status_id"])
+    assert literal_scores.exceptAll(joined_scores).count() == 0
+    assert joined_scores.exceptAll(literal_scores).count() == 0
+    forced = lang.label_posts_auto(posts, table, "ascii", max_words=5)
+    assert forced.exceptAll(lang.label_posts(posts, lex, "ascii")).count() == 0
