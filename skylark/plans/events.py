@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylark.operators import events as ev
 from skylark.plans.common import table
-from skylark.sources.events import is_blank, parse_event_line, parse_events, parse_time_24h, strip_meridiem
+from skylark.sources.events import is_blank, parse_event_line, parse_events, strip_meridiem
 
 KEYS = ["file_name", "line_no"]
 
@@ -60,15 +60,6 @@ def action_counts_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.action_counts_by_device(drop_incomplete(spark, tables_dir))
 
 
-__all__ = [
-    "scan_json",
-    "repair_timestamps",
-    "drop_incomplete",
-    "event_line_rejects",
-    "device_action_report",
-    "action_counts_by_device",
-    "parse_time_24h",
-]
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -13,7 +13,6 @@ from skylark.functions.tokens import ascii_tokens as ascii_token_array
 from skylark.functions.tokens import clean_tokens as clean_token_array
 from skylark.functions.tokens import remove_words
 from skylark.functions.tokens import wordpunct_tokens as wordpunct_token_array
-from skylark.functions.porter import stem_token_arrays
 from skylark.functions.payloads import encode_tweet_payloads
 from skylark.operators import language as lang
 from skylark.operators.features import top_terms, tokenize_text
@@ -324,9 +323,7 @@ def keyword_tweets(
     tweet_time, value``.
     """
     matched = keep_keyword_posts(statuses, keywords, keep=["status_id", "created_at", "user"])
-    flat = flatten_statuses(
-        matched.withColumnRenamed("created_at", "created_at"), keep=["status_id", "created_at"]
-    )
+    flat = flatten_statuses(matched, keep=["status_id", "created_at"])
     required = F.col("name").isNotNull() & F.col("screename").isNotNull()
     rejects = flat.where(~required).withColumn(
         "reason", F.when(F.col("name").isNull(), F.lit("missing_name")).otherwise(F.lit("missing_screename"))
