@@ -45,3 +45,8 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def mid_tables() -> str:
     return tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    return tables("odd")

@@ -1,4 +1,5 @@
-"""Each query equals the DuckDB statement of its result over the sf0.01 tables."""
+"""Each query equals the DuckDB statement of its result over the sf0.01 tables and the odd tables
+(a small copy with NULLs, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
@@ -60,3 +61,10 @@ def test_matches_reference_sql(spark, mid_tables, name, job, sql):
     got = spark_rows(job(spark, mid_tables))
     want = duckdb_rows(mid_tables, sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, job, sql):
+    got = spark_rows(job(spark, odd_tables))
+    want = duckdb_rows(odd_tables, sql)
+    assert got == want, diff(got, want)
