@@ -42,6 +42,7 @@ from skylark.plans.common import (
     utc_day_sql,
 )
 from skylark.session import job_folder
+from skylark.sources.connectors import with_connector
 
 # Keywords tracked by default, as the tests of keyword jobs use them.
 DEFAULT_KEYWORDS = ("covid", "quarantine", "virus")
@@ -342,7 +343,7 @@ def keyword_tweets(
 
 def publish_to_topic(tweets: DataFrame, bootstrap_servers: str, topic: str = "kafka-tweets") -> None:
     """Write ``value`` to the topic as keyless records (needs the Spark Kafka package)."""
-    (
+    writer = (
         tweets.select(F.col("value"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -350,8 +351,8 @@ def publish_to_topic(tweets: DataFrame, bootstrap_servers: str, topic: str = "ka
         .option("kafka.acks", "all")
         .option("kafka.enable.idempotence", "true")
         .option("kafka.compression.type", "snappy")
-        .save()
     )
+    with_connector("kafka", writer.save)
 
 
 def keyword_tweet_publish(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylark.sources.connectors import with_connector
+
 SOURCE_FIELDS = ["content", "date", "location", "username"]
 
 HIT_SCHEMA = T.StructType(
@@ -32,11 +34,8 @@ def read_search_index(
 
     The connector scans shards in parallel; the result is reshaped into the export's hit layout.
     """
-    docs = (
-        spark.read.format(connector)
-        .options(**{"es.read.metadata": "true", **options})
-        .load(index)
-    )
+    reader = spark.read.format(connector).options(**{"es.read.metadata": "true", **options})
+    docs = with_connector(connector, lambda: reader.load(index))
     meta = F.col("_metadata")
     return docs.select(
         meta.getItem("_index").alias("_index"),

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skylark.sources.connectors import with_connector
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -48,7 +50,8 @@ def read_topic(
         reader = reader.options(**replay_options(topic, start_offsets))
     else:
         reader = reader.option("subscribe", topic).option("startingOffsets", "earliest")
-    return reader.option("endingOffsets", "latest").options(**options).load()
+    reader = reader.option("endingOffsets", "latest").options(**options)
+    return with_connector("kafka", reader.load)
 
 
 def read_topic_stream(
@@ -68,7 +71,7 @@ def read_topic_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.options(**options).load()
+    return with_connector("kafka", reader.options(**options).load)
 
 
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
