@@ -77,3 +77,29 @@ def test_top_terms_orders_ties_by_term(spark):
     )
     got = [(r["g"], r["rank"], r["term"]) for r in feat.top_terms(weights, "g", "w", k=2).orderBy("g", "rank").collect()]
     assert got == [("x", 1, "c"), ("x", 2, "a"), ("y", 1, "z")]
+
+
+def test_archive_features_save_vocabulary_and_idf(spark, small_tables, tmp_path):
+    from skylark.plans import features as plans
+
+    out = str(tmp_path / "features")
+    rows = plans.tweet_archive_features(spark, small_tables, output=out)
+    assert rows.columns == ["object_key", "username", "date", "language", "term", "tf", "tfidf"]
+    vocab = spark.read.parquet(f"{out}/vocabulary")
+    idf = spark.read.parquet(f"{out}/idf")
+    assert vocab.columns == ["term", "index", "term_count", "doc_freq"]
+    assert sorted(r["index"] for r in vocab.collect()) == list(range(vocab.count()))
+    direct = {r["term"]: round(r["idf"], 9) for r in plans.idf_weights(spark, small_tables).collect()}
+    assert {r["term"]: round(r["idf"], 9) for r in idf.collect()} == direct
+    weights = {r["term"]: r["idf"] for r in idf.collect()}
+    for r in rows.limit(200).collect():
+        assert abs(r["tfidf"] - r["tf"] * weights[r["term"]]) < 1e-9
+
+
+def test_topic_clusters_cover_every_document(spark, small_tables):
+    from skylark.plans import features as plans
+
+    topics = plans.tweet_topic_clusters(spark, small_tables, k=4)
+    docs = plans.documents(spark, small_tables)
+    assert topics.count() == docs.count()
+    assert {r["topic"] for r in topics.collect()} <= set(range(4))
