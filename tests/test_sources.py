@@ -88,3 +88,31 @@ def test_replay_options_and_filter(spark):
 def test_missing_connector_is_named(spark):
     with pytest.raises(ConnectorMissing, match="spark-sql-kafka"):
         topics.read_topic(spark, "localhost:9", "kafka-tweets")
+
+
+def test_event_file_stream_reads_one_file_per_trigger(spark, tmp_path):
+    from skylark.streaming import jobs
+
+    folder = tmp_path / "events"
+    stamps = []
+    for i, action in enumerate(["on", "off"]):
+        path = folder / f"{i}.json"
+        write(str(path), f'{{"time":"2024-01-01 03:04:05 PM","customer":"c","action":"{action}","device":"d"}}\n')
+        stamps.append(path)
+    for i, path in enumerate(stamps):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = events.read_event_file_stream(spark, str(folder))
+    out = str(tmp_path / "out")
+    jobs.start_event_console(stream, out, str(tmp_path / "ck"), show_rows=0).awaitTermination()
+    got = {(r["batch_id"], r["file_name"], r["action"], r["time"]) for r in spark.read.parquet(out).collect()}
+    noon = dt.datetime(2024, 1, 1, 15, 4, 5)
+    assert got == {(0, "0.json", "on", noon), (1, "1.json", "off", noon)}
+
+
+def test_union_all_keeps_duplicates(spark):
+    from skylark.operators.tables import union_all
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("x", 1)], "s string, n int")
+    assert union_all([a, a]).count() == 2
+    assert [tuple(r) for r in union_all([a, b], by_name=True).collect()] == [(1, "x"), (1, "x")]
