@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.times import parse_utc, utc_day, utc_hour_of_day
 from skylark.operators import language as lang
-from skylark.plans.common import lexicon, table
+from skylark.plans.common import stopwords, table
 from skylark.session import job_folder
 from skylark.sources import archive as arch
 from skylark.sources import index as idx
@@ -94,12 +94,9 @@ def archive_unique_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_daily_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and unicode label, the number of archived tweets with content."""
-    lex = lexicon(spark, tables_dir)
-    rows = keep_content(_archived(spark, tables_dir))
-    labelled = rows.select(
-        utc_day(F.col("date")).alias("day"), lang.language_label(F.col("content"), lex, "unicode").alias("language")
-    )
-    return labelled.groupBy("day", "language").agg(F.count(F.lit(1)).alias("tweets"))
+    rows = keep_content(_archived(spark, tables_dir)).select("date", "content")
+    labelled = lang.label_posts_auto(rows, stopwords(spark, tables_dir), "unicode", text_col="content")
+    return labelled.groupBy(utc_day(F.col("date")).alias("day"), "language").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,15 +129,13 @@ def detect_language_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detector_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts (one per status_id) whose two labels are both present and differ."""
-    lex = lexicon(spark, tables_dir)
+    table = stopwords(spark, tables_dir)
     posts = dedupe_by_key(_statuses(spark, tables_dir).select("status_id", "text"), ["status_id"])
-    text = F.col("text")
-    labelled = posts.select(
-        "status_id",
-        lang.language_label(text, lex, "unicode").alias("unicode_label"),
-        lang.language_label(text, lex, "ascii").alias("ascii_label"),
+    labelled = lang.label_posts_auto(posts, table, "unicode", name="unicode_label")
+    labelled = lang.label_posts_auto(labelled, table, "ascii", name="ascii_label")
+    return labelled.select("status_id", "unicode_label", "ascii_label").where(
+        F.col("unicode_label") != F.col("ascii_label")
     )
-    return labelled.where(F.col("unicode_label") != F.col("ascii_label"))
 
 
 def filter_language(
@@ -176,15 +174,16 @@ def route_languages(spark: SparkSession, tables_dir: str, output: str | None = N
 
 def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, profile and label: distinct posts and their share of the day's labelled posts."""
-    lex = lexicon(spark, tables_dir)
+    table = stopwords(spark, tables_dir)
     posts = dedupe_by_key(_statuses(spark, tables_dir).select("status_id", "created_at", "text"), ["status_id"])
-    text = F.col("text")
+    labelled = lang.label_posts_auto(posts, table, "unicode", name="unicode_label")
+    labelled = lang.label_posts_auto(labelled, table, "ascii", name="ascii_label")
     labels = F.array(
-        F.struct(F.lit("unicode").alias("profile"), lang.language_label(text, lex, "unicode").alias("language")),
-        F.struct(F.lit("ascii").alias("profile"), lang.language_label(text, lex, "ascii").alias("language")),
+        F.struct(F.lit("unicode").alias("profile"), F.col("unicode_label").alias("language")),
+        F.struct(F.lit("ascii").alias("profile"), F.col("ascii_label").alias("language")),
     )
     counts = (
-        posts.select(utc_day(F.col("created_at")).alias("day"), F.explode_outer(labels).alias("_l"))
+        labelled.select(utc_day(F.col("created_at")).alias("day"), F.explode_outer(labels).alias("_l"))
         .select("day", "_l.profile", "_l.language")
         .where(F.col("language").isNotNull())
         .groupBy("day", "profile", "language")
@@ -195,25 +194,18 @@ def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_by_language(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Per ascii label, the ``k`` most frequent tokens that are not stopwords of that language."""
-    lex = lexicon(spark, tables_dir)
-    posts = _statuses(spark, tables_dir).where(F.col("text").isNotNull())
-    text = F.col("text")
-    labelled = posts.select(
-        lang.language_label(text, lex, "ascii").alias("language"),
-        ascii_token_array(text, exact=False).alias("tokens"),
-    )
-    own_words = F.create_map(
-        *[x for name in lang.LANGUAGES for x in (F.lit(name), F.array(*[F.lit(w) for w in lex.get(name, [])]).cast("array<string>"))]
-    )
-    kept = labelled.select(
-        "language",
-        F.filter(
-            "tokens",
-            lambda t: (t != "") & ~F.coalesce(F.array_contains(own_words[F.col("language")], t), F.lit(False)),
-        ).alias("tokens"),
-    )
-    counts = count_words(kept, F.col("tokens"), name="count", by=["language"]).withColumnRenamed("word", "token")
+    """Per ascii label, the ``k`` most frequent tokens that are not stopwords of that language.
+
+    Each post's own-language stopwords are removed by an anti-join on (language, token) with the
+    stopword table, which Spark broadcasts while the table is small.
+    """
+    table = stopwords(spark, tables_dir)
+    posts = _statuses(spark, tables_dir).where(F.col("text").isNotNull()).select("text")
+    labelled = lang.label_posts_auto(posts, table, "ascii")
+    tokens = explode_present(labelled, ascii_token_array(F.col("text"), exact=False), "token", ["language"])
+    own = table.select("language", F.col("word").alias("token"))
+    kept = tokens.where(F.col("token") != "").join(own, ["language", "token"], "left_anti")
+    counts = kept.groupBy("language", "token").agg(F.count(F.lit(1)).alias("count"))
     return top_terms(counts, "language", "count", k=k, term_col="token").select("language", "rank", "token", "count")
 
 
