@@ -36,7 +36,6 @@ from skylark.plans.common import (
     java_split_sql,
     stopwords,
     labelled_sql,
-    lexicon,
     scores_sql,
     table,
     utc_day_sql,
