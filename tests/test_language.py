@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from skylark.operators import language as lang
-from skylark.plans import posts
+from skylark.plans import common, posts
 
 # A made-up lexicon for the tests (not the shipped stopword lists).
 LEXICON = {
@@ -50,7 +50,7 @@ def test_scores_count_distinct_tokens(spark):
 
 
 def test_shipped_lexicon_example(spark, small_tables):
-    lex = posts.lexicon(spark, small_tables)
+    lex = common.lexicon(spark, small_tables)
     frame = spark.createDataFrame([(1, "the the the de que")], "id int, text string")
     row = lang.language_scores(frame, lex, keep=["id"]).where("profile = 'unicode'").first()
     assert (row["english"], row["spanish"], row["italian"], row["french"]) == (1, 2, 0, 2)
