@@ -11,8 +11,10 @@ the profile's order, and there is no "unknown" label.  Two profiles exist:
 
 NULL text gives a NULL label.  The lexicon is a small dimension (stopword lists); it is collected
 once, checked against a size bound, and travels with the plan as literal arrays, so labelling is a
-narrow, shuffle-free projection.  The tokens are bound once per row (inside ``transform``) so a
-filter on the label does not copy the tokenizer into the plan several times.
+narrow, shuffle-free projection.  The distinct tokens are bound once per row (inside ``transform``)
+so a filter on the label does not copy the tokenizer into the plan several times, and each
+language's hits are hash-set lookups.  A lexicon beyond the bound is handled by a join of each
+distinct text's tokens with the stopword table (``label_posts_auto``, ``language_scores_auto``).
 """
 
 from __future__ import annotations
