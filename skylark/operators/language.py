@@ -84,16 +84,22 @@ def best_language(scores: Mapping[str, Column], order: tuple[str, ...]) -> Colum
     return F.greatest(*ranked).getField("language")
 
 
-def language_label(text: Column, lexicon: Lexicon, profile: str = "ascii") -> Column:
-    """Label column for ``text`` under ``profile``; NULL text gives NULL."""
+def label_from_tokens(tokens: Column, lexicon: Lexicon, profile: str = "ascii") -> Column:
+    """Label column for an array of the profile's tokens (for example a column already computed)."""
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
-    tokens = TOKENIZERS[profile](text)
     order = TIE_ORDER[profile]
     bound = F.transform(
         F.array(F.array_distinct(tokens)), lambda t: best_language(score_columns(t, lexicon), order)
     )
-    return F.when(text.isNotNull(), bound.getItem(0))
+    return bound.getItem(0)
+
+
+def language_label(text: Column, lexicon: Lexicon, profile: str = "ascii") -> Column:
+    """Label column for ``text`` under ``profile``; NULL text gives NULL."""
+    if profile not in PROFILES:
+        raise ValueError(f"profile must be one of {PROFILES}")
+    return F.when(text.isNotNull(), label_from_tokens(TOKENIZERS[profile](text), lexicon, profile))
 
 
 def language_scores(

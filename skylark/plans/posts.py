@@ -200,8 +200,17 @@ def top_words_by_language(spark: SparkSession, tables_dir: str, k: int = 10) ->
     """
     table = stopwords(spark, tables_dir)
     posts = _statuses(spark, tables_dir).where(F.col("text").isNotNull()).select("text")
-    labelled = lang.label_posts_auto(posts, table, "ascii")
-    tokens = explode_present(labelled, ascii_token_array(F.col("text"), exact=False), "token", ["language"])
+    try:
+        lex = lang.load_lexicon(table)
+    except lang.LexiconTooLarge:
+        labelled = lang.label_posts_joined(posts, table, "ascii").select(
+            "language", ascii_token_array(F.col("text"), exact=False).alias("tokens")
+        )
+    else:
+        # Tokenize once: the label reads the same token column that is counted.
+        tokenized = posts.select(ascii_token_array(F.col("text"), exact=False).alias("tokens"))
+        labelled = tokenized.select(lang.label_from_tokens(F.col("tokens"), lex, "ascii").alias("language"), "tokens")
+    tokens = explode_present(labelled, F.col("tokens"), "token", ["language"])
     own = table.select("language", F.col("word").alias("token"))
     kept = tokens.where(F.col("token") != "").join(own, ["language", "token"], "left_anti")
     counts = kept.groupBy("language", "token").agg(F.count(F.lit(1)).alias("count"))
