@@ -265,6 +265,23 @@ def keyword_mentions_by_hour(
     return mentions.groupBy("hour", "keyword").agg(F.countDistinct("status_id").alias("posts"))
 
 
+def keyword_language_mix_by_hour(
+    spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """Per UTC hour, tracked keyword and ascii-profile language: the distinct posts mentioning it.
+
+    Shows which language communities carry each keyword.  Posts are distinct status_id values; a
+    post mentioning two keywords counts for each.
+    """
+    statuses = _statuses(spark, tables_dir).select("status_id", "created_at", "text")
+    labelled = lang.label_posts_auto(statuses, stopwords(spark, tables_dir), "ascii")
+    hours = labelled.select("status_id", utc_hour_start(F.col("created_at")).alias("hour"), "language", "text")
+    mentions = explode_present(
+        hours, keyword_matches(F.col("text"), keywords), "keyword", ["status_id", "hour", "language"]
+    )
+    return mentions.groupBy("hour", "keyword", "language").agg(F.countDistinct("status_id").alias("posts"))
+
+
 def track_keywords(
     spark: SparkSession, tables_dir: str, keywords: Sequence[str] = ("covid", "quarantine")
 ) -> DataFrame:
@@ -478,6 +495,13 @@ KEYWORD_MENTIONS_BY_HOUR_SQL = (
     f"FROM statuses WHERE text IS NOT NULL) GROUP BY ALL"
 )
 
+KEYWORD_LANGUAGE_MIX_BY_HOUR_SQL = labelled_sql("status_id, created_at, text", "ascii") + (
+    f"SELECT to_timestamp(floor(epoch_us(created_at) / 3600000000) * 3600) AS hour, keyword, language, "
+    f"count(DISTINCT status_id) AS posts FROM (SELECT status_id, created_at, language, "
+    f"unnest(list_intersect({WORDPUNCT_TOKENS_SQL}, ['covid', 'quarantine', 'virus'])) AS keyword "
+    f"FROM labelled) GROUP BY ALL"
+)
+
 TRACK_KEYWORDS_SQL = (
     f"SELECT status_id, text, matched FROM (SELECT status_id, text, "
     f"list_sort(list_intersect({WORDPUNCT_TOKENS_SQL}, ['covid', 'quarantine'])) AS matched "

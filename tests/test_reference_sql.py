@@ -28,6 +28,7 @@ CASES = [
     ("top_words_by_language", posts.top_words_by_language, posts.TOP_WORDS_BY_LANGUAGE_SQL),
     ("keyword_mentions_by_hour", posts.keyword_mentions_by_hour, posts.KEYWORD_MENTIONS_BY_HOUR_SQL),
     ("track_keywords", posts.track_keywords, posts.TRACK_KEYWORDS_SQL),
+    ("keyword_language_mix_by_hour", posts.keyword_language_mix_by_hour, posts.KEYWORD_LANGUAGE_MIX_BY_HOUR_SQL),
     ("posts_per_user", posts.posts_per_user, posts.POSTS_PER_USER_SQL),
     ("preview", posts.preview, posts.PREVIEW_SQL),
     ("dedupe_statuses", posts.dedupe_statuses, posts.DEDUPE_STATUSES_SQL),
