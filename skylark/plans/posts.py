@@ -127,14 +127,17 @@ def detect_language_ascii(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detector_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posts (one per status_id) whose two labels are both present and differ."""
+    """Posts (one per status_id) whose two labels are both present and differ.
+
+    Rows are labelled before copies are removed: copies share their text, so only the id and the
+    two labels are shuffled, and the filter above the de-duplication evaluates no label again.
+    """
     table = stopwords(spark, tables_dir)
-    posts = dedupe_by_key(_statuses(spark, tables_dir).select("status_id", "text"), ["status_id"])
+    posts = _statuses(spark, tables_dir).select("status_id", "text")
     labelled = lang.label_posts_auto(posts, table, "unicode", name="unicode_label")
     labelled = lang.label_posts_auto(labelled, table, "ascii", name="ascii_label")
-    return labelled.select("status_id", "unicode_label", "ascii_label").where(
-        F.col("unicode_label") != F.col("ascii_label")
-    )
+    unique = dedupe_by_key(labelled.select("status_id", "unicode_label", "ascii_label"), ["status_id"])
+    return unique.where(F.col("unicode_label") != F.col("ascii_label"))
 
 
 def filter_language(
@@ -172,11 +175,18 @@ def route_languages(spark: SparkSession, tables_dir: str, output: str | None = N
 
 
 def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC day, profile and label: distinct posts and their share of the day's labelled posts."""
+    """Per UTC day, profile and label: distinct posts and their share of the day's labelled posts.
+
+    Rows are labelled before copies are removed (copies share their text), so the de-duplication
+    shuffles the id, day and labels rather than the text.
+    """
     table = stopwords(spark, tables_dir)
-    posts = dedupe_by_key(_statuses(spark, tables_dir).select("status_id", "created_at", "text"), ["status_id"])
+    posts = _statuses(spark, tables_dir).select("status_id", "created_at", "text")
     labelled = lang.label_posts_auto(posts, table, "unicode", name="unicode_label")
     labelled = lang.label_posts_auto(labelled, table, "ascii", name="ascii_label")
+    labelled = dedupe_by_key(
+        labelled.select("status_id", "created_at", "unicode_label", "ascii_label"), ["status_id"]
+    )
     labels = F.array(
         F.struct(F.lit("unicode").alias("profile"), F.col("unicode_label").alias("language")),
         F.struct(F.lit("ascii").alias("profile"), F.col("ascii_label").alias("language")),
