@@ -53,3 +53,20 @@ def test_archive_round_trip(spark, small_tables, tmp_path):
         F.to_date("date").alias("day"), F.hour("date").alias("hour"),
     )
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_key_collisions(spark, tmp_path):
+    from skylark.plans.archive import archive_key_collisions
+
+    rows = [
+        ("a", "2020-03-01/09-00-00-x.parquet"), ("b", "2020-03-01/09-00-00-x.parquet"),
+        ("c", "2020-03-01/09-20-00-y.parquet"), ("d", "2020-03-01/10-00-00-z.parquet"),
+        ("e", "2020-03-01/9-40-00-w.parquet"), ("f", "2020-03-01/9-50-00-v.parquet"),
+        ("g", "2020-03-01/09-00-00-x.json"),
+    ]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, "content string, object_key string").selectExpr(
+        "content", "cast(null as timestamp) as date", "'l' as location", "'u' as username", "object_key"
+    ).coalesce(1).write.parquet(str(folder / "archived_tweets.parquet"))
+    got = {(r["folder"], r["hour"]): (r["objects"], r["rows"], r["lost_rows"]) for r in archive_key_collisions(spark, str(folder)).collect()}
+    assert got == {("2020-03-01", "09"): (2, 3, 1), ("2020-03-01", "9-"): (2, 2, 1)}
