@@ -112,7 +112,7 @@ def _votes(text: str, kind: str, start: int, end: int) -> str:
     digits, letters = sum(c.isdigit() for c in found), sum(c.isalpha() for c in found)
     form = {
         "email": "@" in found or "at" in found, "ip": found.count(".") == 3 or found.count(":") == 7,
-        "card": digits in (15, 16), "phone": digits in range(9, 13), "secret": digits >= 2 and letters >= 2,
+        "card": digits in (15, 16), "phone": digits in range(9, 13), "secret": digits >= 1 and letters >= 2,
     }[kind]
     near = "-" if _AGAINST.search(before) else "+" if _NEAR.search(before) or kind == "secret" and "=" in found else "0"
     closed = (not before or not before[-1].isalnum()) and (not after or not after[0].isalnum())
@@ -166,27 +166,26 @@ def fit_span_model(patterns: dict[str, tuple[int, int]], rounds: int = 50) -> Sp
     keys = sorted(patterns)
     counts = np.array([patterns[k] for k in keys], dtype=float)
     votes = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in k.split(":")[1]] for k in keys])
-    weight, sure = counts[:, 0], counts[:, 1] / counts[:, 0]
+    sure, open_spans = counts[:, 1], counts[:, 0] - counts[:, 1]
     truth = np.where(votes.sum(axis=1) >= 2, 0.8, 0.3)
     for _ in range(rounds):
-        truth = np.maximum(truth, sure)  # certain spans are true
-        yes, no = weight * truth, weight * (1 - truth)
-        prior = (yes.sum() + 10) / (weight.sum() + 20)
+        yes, no = sure + open_spans * truth, open_spans * (1 - truth)
+        prior = ((open_spans * truth).sum() + 10) / (open_spans.sum() + 20)
         said = votes != 0
         for_true = ((yes[:, None] * (votes > 0)).sum(0) + 20 * EXPECTED[0]) / ((yes[:, None] * said).sum(0) + 20)
         for_false = ((no[:, None] * (votes > 0)).sum(0) + 20 * EXPECTED[1]) / ((no[:, None] * said).sum(0) + 20)
         gain = np.where(votes > 0, np.log(for_true / for_false), np.where(votes < 0, np.log((1 - for_true) / (1 - for_false)), 0.0))
         truth = 1 / (1 + np.exp(-(np.log(prior / (1 - prior)) + gain.sum(1))))
-    truth = np.maximum(truth, sure)
-    # The classifier sees the kind, the votes and the features, and learns the estimated truth.
+    # The classifier sees the kind, the votes and the features of the open spans, and learns their
+    # estimated truth.
     kinds = np.array([[k.startswith(kind + ":") for kind in KINDS] for k in keys], dtype=float)
     features = np.array([[int(c) / 5 for c in k.split(":")[2]] for k in keys])
     x = np.hstack((np.ones((len(keys), 1)), kinds, votes > 0, votes < 0, features))
     w = np.zeros(x.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (chance - truth)) + w
-        bend = (x * (weight * chance * (1 - chance))[:, None]).T @ x + np.eye(len(w))
+        slope = x.T @ (open_spans * (chance - truth)) + w
+        bend = (x * (open_spans * chance * (1 - chance))[:, None]).T @ x + np.eye(len(w))
         w -= np.linalg.solve(bend, slope)
     chance = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
     accepted = frozenset(k for k, p in zip(keys, chance, strict=True) if p >= 0.5)

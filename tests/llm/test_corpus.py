@@ -211,8 +211,8 @@ def test_personal_data_goes(spark, odd_documents, no_documents):
     clean = {r.doc_id: r.text for r in personal_data.redact_personal_data(table).collect()}
     assert clean == {0: "mail [email] or call [phone] now", 1: "[secret] and more", 2: texts[2], 3: None}
     digests = {r.doc_id: r for r in personal_data.span_digests(table).collect()}
-    assert digests[0].spans == "email:5:29,phone:38:55" and digests[0].n_email == digests[0].n_phone == 1
-    assert digests[0].base_sha256 == hashlib.sha256(b"email:5:29,phone:38:55").hexdigest()
+    assert digests[0].spans == "email:5:28,phone:37:54" and digests[0].n_email == digests[0].n_phone == 1
+    assert digests[0].base_sha256 == hashlib.sha256(b"email:5:28,phone:37:54").hexdigest()
     assert digests[3].spans == "" and digests[1].n_card == 0
     assert personal_data.redact_personal_data(odd_documents).collect() == odd_documents.collect()
     assert personal_data.span_digests(no_documents).count() == 0
