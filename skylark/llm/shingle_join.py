@@ -23,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ LEAST_GROUPS = 48
 PARTNERS = 6
 # Parts of the universe by which sets are counted to rule out pairs.
 PARTS = 256
+# Sets to compare whose ids are sent to every task (16 MB of numbers).
+SHORT_LIST = 1_000_000
 
 
 def _bands(limit: int = 1 << 31) -> list[int]:
@@ -94,32 +97,39 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-_SETS = "doc_id bigint, n_shingles bigint, set_key bigint, n_indexed bigint, classes binary"
+_SETS = "doc_id bigint, n_shingles bigint, set_key bigint, n_indexed bigint, parts binary, classes binary"
+
+
+def _parts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``PARTS`` parts of the universe, up to 255."""
+    return np.minimum(np.bincount(shingles & np.uint64(PARTS - 1), minlength=PARTS), 255).astype(np.uint8).tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and name of every set, and in one last row how often each class of contents occurs."""
-    names, types = ["doc_id", "n_shingles", "set_key", "n_indexed", "classes"], [pa.int64()] * 4 + [pa.binary()]
+    names, types = ["doc_id", "n_shingles", "set_key", "n_indexed", "parts", "classes"], [pa.int64()] * 4 + [pa.binary()] * 2
     classes, seen = np.zeros(CLASSES, dtype=np.int64), set()
     for batch in batches:
         for rows in text_slices(batch, "text", SLICE_BYTES):
-            sizes, keys, indexed, contents = [], [], [], []
+            sizes, keys, indexed, parts, contents = [], [], [], [], []
             for shingles in shingle_sets(rows.column("text")):
                 key = _key(shingles) if len(shingles) else None
-                count = 0
+                count, counted = 0, None
                 if key is not None and key not in seen:
                     seen.add(key)
+                    counted = _parts(shingles)
                     for found, keep in _indexed(shingles):
                         contents.append(found)
                         count += keep
                 sizes.append(len(shingles))
                 keys.append(key)
                 indexed.append(count)
+                parts.append(counted)
             if contents:
                 classes += np.bincount(np.concatenate(contents) & np.uint64(CLASSES - 1), minlength=CLASSES)
-            columns = [rows.column("doc_id"), sizes, keys, indexed, [None] * len(sizes)]
+            columns = [rows.column("doc_id"), sizes, keys, indexed, parts, [None] * len(sizes)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-    last = [[None], [-1], [None], [0], [classes.astype("<i8").tobytes()]]
+    last = [[None], [-1], [None], [0], [None], [classes.astype("<i8").tobytes()]]
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(last, types, strict=True)], names)
 
 
@@ -141,14 +151,14 @@ def _class_counts(described: DataFrame) -> np.ndarray:
     return counts
 
 
-_HASHES = "bucket int, hashes binary, sets binary"
+_HASHES = "bucket int, met boolean, hashes binary, sets binary"
 
 
 def _index(batches: Iterator[pa.RecordBatch], counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Segment hashes with their sets, packed by bucket.
 
-    Bucket -1 holds the sets that met inside this task.  Of them only the first goes on to meet the
-    sets of other tasks.
+    Rows with ``met`` hold the sets that met inside this task.  Of them only the first goes on to
+    meet the sets of other tasks, so those rows may go to any bucket.
     """
     seen: set[int] = set()
     hashes, owners, waiting = [], [], 0
@@ -165,16 +175,16 @@ def _index(batches: Iterator[pa.RecordBatch], counts: np.ndarray, buckets: int)
         first = np.concatenate(([True], found[1:] != found[:-1]))
         shared = ~first
         shared[:-1] |= ~first[1:]
-        packed = [(-1, found[shared], sets[shared])] if shared.any() else []
+        cuts = np.linspace(0, int(shared.sum()), buckets + 1).astype(int)
+        packed = [(b, True, found[shared][i:j], sets[shared][i:j]) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
         found, sets = found[first], sets[first]
         # Sorted hashes fall into the buckets in order.
         bucket = ((found >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
         ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
-        packed += [(b, found[i:j], sets[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
-        columns = [[p[0] for p in packed], [p[1].tobytes() for p in packed], [p[2].tobytes() for p in packed]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "hashes", "sets"]
-        )
+        packed += [(b, False, found[i:j], sets[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
+        columns = [[p[0] for p in packed], [p[1] for p in packed], [p[2].tobytes() for p in packed], [p[3].tobytes() for p in packed]]
+        types = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "met", "hashes", "sets"])
 
     for batch in batches:
         for rows in text_slices(batch, "text", SLICE_BYTES):
@@ -204,31 +214,28 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _meet(table: pa.Table) -> pa.Table:
     """Of a bucket, the hashes that more than one set has, with those sets."""
-    found, sets = _unpack(table)
+    before = _unpack(table.filter(table.column("met")))
+    found, sets = _unpack(table.filter(pc.invert(table.column("met"))))
     order = np.argsort(found, kind="stable")
     found, sets = found[order], sets[order]
     same = found[1:] == found[:-1]
     shared = np.zeros(len(found), dtype=bool)
     shared[1:] |= same
     shared[:-1] |= same
-    return pa.Table.from_arrays([pa.array(found[shared].view(np.int64)), pa.array(sets[shared])], schema=_SHARED)
-
-
-def _local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, sets = _unpack(pa.Table.from_batches([batch]))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sets)], schema=_SHARED)
+    found, sets = np.concatenate((before[0], found[shared])), np.concatenate((before[1], sets[shared]))
+    return pa.Table.from_arrays([pa.array(found.view(np.int64)), pa.array(sets)], schema=_SHARED)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each set, and how many of them fall into each of ``PARTS`` parts."""
+def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch, "text", SLICE_BYTES):
-            sets = shingle_sets(rows.column("text"))
-            parts = [np.minimum(np.bincount(s & np.uint64(PARTS - 1), minlength=PARTS), 255).astype(np.uint8) for s in sets]
-            columns = [rows.column("node"), [len(s) for s in sets], [p.tobytes() for p in parts], [s.tobytes() for s in sets]]
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["node", "size", "parts", "shingles"])
+            nodes, sets = [], []
+            for node, shingles in zip(rows.column("node").to_pylist(), shingle_sets(rows.column("text")), strict=True):
+                # An id may have come with several texts, of which one is meant.
+                if len(shingles) and _key(shingles) == node:
+                    nodes.append(node)
+                    sets.append(shingles.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,9 +268,16 @@ def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFra
     return pairs
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs that are similar; most others are ruled out by counts before their sets are read."""
-    possible = stored(_with_both(pairs, sets, ["size", "parts"]).mapInArrow(_possible, "a bigint, b bigint"), "possible-pairs")
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are similar; most others are ruled out by counts before texts are read."""
+    possible = stored(_with_both(pairs, nodes, ["size", "parts"]).mapInArrow(_possible, "a bigint, b bigint"), "possible-pairs")
+    wanted = possible.select(F.col("a").alias("node")).unionAll(possible.select(F.col("b").alias("node"))).distinct()
+    wanted = stored(nodes.join(wanted, "node").select("node", "doc_id"), "compared-sets")
+    # A short list goes to every task; beyond that size the texts are dealt out by id instead.
+    short = wanted.count() <= SHORT_LIST
+    read = texts.join(F.broadcast(wanted) if short else wanted, "doc_id").select("node", "text")
+    sets = stored(read.mapInArrow(_read_sets, "node bigint, shingles binary"), "sets")
+    sets = sets.dropDuplicates(["node"])  # repeated rows
     return _with_both(possible, sets, ["shingles"]).mapInArrow(_similar, "a bigint, b bigint")
 
 
@@ -285,20 +299,20 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     documents = described.where("n_shingles > 0")
     total = documents.agg(F.sum("n_indexed")).first()[0] or 0
     buckets = max(LEAST_GROUPS, -(-total // GROUP))
-    index = stored(texts.mapInArrow(partial(_index, counts=_class_counts(described), buckets=buckets), _HASHES), "segments")
-    apart = index.where("bucket >= 0").groupBy("bucket").applyInArrow(_meet, "hash bigint, node bigint")
-    together = index.where("bucket = -1").select("hashes", "sets").mapInArrow(_local, "hash bigint, node bigint")
-    shared = stored(apart.unionAll(together).distinct(), "shared-segments")
+    index = texts.mapInArrow(partial(_index, counts=_class_counts(described), buckets=buckets), _HASHES)
+    shared = stored(index.groupBy("bucket").applyInArrow(_meet, "hash bigint, node bigint").distinct(), "shared-segments")
 
-    nodes = shared.select("node").distinct()
-    origin = documents.join(nodes, documents["set_key"] == nodes["node"], "left_semi")
-    origin = origin.groupBy(F.col("set_key").alias("node")).agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(texts.join(origin, "doc_id").select("node", "text").mapInArrow(_sets, "node bigint, size bigint, parts binary, shingles binary"), "sets")
+    met = shared.select("node").distinct()
+    nodes = documents.where("parts IS NOT NULL").join(met, documents["set_key"] == met["node"], "left_semi")
+    nodes = nodes.groupBy(F.col("set_key").alias("node")).agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parts").alias("parts")
+    )
+    nodes = stored(nodes, "nodes")
 
-    links = stored(_verified(_partners(shared), sets), "links")
+    links = stored(_verified(_partners(shared), nodes, texts), "links")
     found = connected_components(links)
     # What is left: sets that share a segment and are in different components yet.
-    placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(sets.select("node", "size"), "node")
+    placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(nodes.select("node", "size"), "node")
     placed = stored(placed, "placed-segments")
     spread = placed.groupBy("hash").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     open_sets = placed.join(spread.select("hash"), "hash", "left_semi")
@@ -306,14 +320,15 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     fits = (F.col("l.size") * 4 >= F.col("r.size") * 3) & (F.col("r.size") * 4 >= F.col("l.size") * 3)
     pairs = left.join(right, F.col("l.hash") == F.col("r.hash")).where((F.col("l.component") < F.col("r.component")) & fits)
     pairs = stored(pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "open-pairs")
-    return connected_components(links.unionAll(_verified(pairs, sets)))
+    return connected_components(links.unionAll(_verified(pairs, nodes, texts)))
 
 
 def near_copies(documents: DataFrame) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest ``doc_id`` linked to it.
 
     A text of fewer than five words is one shingle; a null text or one without words has none and
-    is linked with nothing.  Repeated rows give a row each.  Sets are told apart by 64-bit hashes.
+    is linked with nothing.  Repeated rows give a row each.  Rows without an id are linked with
+    equal sets only.  Sets are told apart by 64-bit hashes.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     described = stored(texts.mapInArrow(_describe, _SETS), "shingle-sets")
