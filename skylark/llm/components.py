@@ -14,9 +14,14 @@ from skylark.session import job_folder
 
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written to the shared job folder and read back, so that it is computed once."""
+    """``frame`` written to the shared job folder and read back, so that it is computed once.
+
+    Spark deletes the shuffle files of finished jobs when the JVM of the driver collects its garbage.
+    Long chains of steps would fill the disks before it does so by itself, so it is asked to.
+    """
     path = job_folder(frame.sparkSession, job)
     frame.write.parquet(path)
+    frame.sparkSession.sparkContext._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

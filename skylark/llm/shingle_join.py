@@ -40,7 +40,7 @@ FLUSH = 2_000_000
 GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
-PARTNERS = 6
+PARTNERS = 3
 # Parts of the universe by which sets are counted to rule out pairs.
 PARTS = 256
 # Sets to compare whose ids are sent to every task (16 MB of numbers).
@@ -277,7 +277,6 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     short = wanted.count() <= SHORT_LIST
     read = texts.join(F.broadcast(wanted) if short else wanted, "doc_id").select("node", "text")
     sets = stored(read.mapInArrow(_read_sets, "node bigint, shingles binary"), "sets")
-    sets = sets.dropDuplicates(["node"])  # repeated rows
     return _with_both(possible, sets, ["shingles"]).mapInArrow(_similar, "a bigint, b bigint")
 
 
