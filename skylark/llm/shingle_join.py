@@ -41,8 +41,8 @@ GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
 PARTNERS = 3
-# Parts of the universe by which sets are counted to rule out pairs.
-PARTS = 256
+# Least number of parts of the universe by which sets are counted to rule out pairs.
+LEAST_PARTS = 256
 # Sets to compare whose ids are sent to every task (16 MB of numbers).
 SHORT_LIST = 1_000_000
 
@@ -101,8 +101,9 @@ _SETS = "doc_id bigint, n_shingles bigint, set_key bigint, n_indexed bigint, par
 
 
 def _parts(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of ``PARTS`` parts of the universe, up to 255."""
-    return np.minimum(np.bincount(shingles & np.uint64(PARTS - 1), minlength=PARTS), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each part of the universe, up to 255; larger sets count more parts."""
+    parts = max(LEAST_PARTS, 1 << (len(shingles) // 4).bit_length())
+    return np.minimum(np.bincount(shingles & np.uint64(parts - 1), minlength=parts), 255).astype(np.uint8).tobytes()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,12 +242,14 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose counts by part differ no more than similar sets do."""
     for batch in batches:
-        if batch.num_rows:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, PARTS).astype(np.int16) for c in ("parts_a", "parts_b")
-            )
-            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(7 * np.abs(left - right).sum(axis=1, dtype=np.int64) <= sizes))
+        keep = []
+        sizes = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
+        for left, right, size in zip(batch.column("parts_a"), batch.column("parts_b"), sizes, strict=True):
+            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint8).astype(np.int32) for x in (left, right))
+            parts = min(len(a), len(b))  # finer counts add up to coarser ones
+            a, b = a.reshape(-1, parts).sum(axis=0), b.reshape(-1, parts).sum(axis=0)
+            keep.append(7 * int(np.abs(a - b).sum()) <= size)
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
