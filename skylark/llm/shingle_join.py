@@ -31,12 +31,12 @@ from skylark.llm.components import connected_components, stored
 from skylark.llm.shingles import mix, shingle_sets
 from skylark.llm.token_ids import text_slices
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Contents of segments are counted in this many hashed classes.
 CLASSES = 1 << 16
 LEAST_SEGMENTS = 48
 # Segment hashes that a task gathers before it sends them on, and that one group holds.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
