@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylark.session import job_folder
 from skylark.sources.events import EVENT_FIELDS
 
 # Name of the in-session view holding per-action counts in ``device_action_totals``.
@@ -44,9 +45,12 @@ def action_counts(events: DataFrame) -> DataFrame:
 
 
 def device_action_totals(complete_events: DataFrame, view: str = ACTION_COUNTS_VIEW) -> DataFrame:
-    """Counts per action kept as a named view, then totals summed from that view in SQL."""
-    action_counts(complete_events).createOrReplaceTempView(view)
-    return complete_events.sparkSession.sql(ACTION_TOTALS_SQL.format(view=view))
+    """Counts per action saved and named ``view``, then totals summed from them in SQL."""
+    spark, counts = complete_events.sparkSession, action_counts(complete_events)
+    path = job_folder(spark, "action-counts")
+    counts.write.parquet(path)
+    spark.read.schema(counts.schema).parquet(path).createOrReplaceTempView(view)
+    return spark.sql(ACTION_TOTALS_SQL.format(view=view))
 
 
 def action_counts_by_device(complete_events: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def archive_tweets(spark: SparkSession, tables_dir: str, output: str | None = No
     output = output or job_folder(spark, "archive_tweets")
     rows = with_day_hour(arch.scan_parquet(_archived(spark, tables_dir)))
     write_day_hour_archive(rows, output, mode="overwrite")
-    return spark.read.parquet(output).select(*arch.ARCHIVE_COLUMNS, "day", "hour")
+    return spark.read.schema(rows.schema).parquet(output).select(*arch.ARCHIVE_COLUMNS, "day", "hour")
 
 
 def archive_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,11 +160,12 @@ def archive_staged_hits(
 
     Hits already present (same ``_id``, day and hour) are skipped, so a rerun after success or
     failure adds nothing twice.  ``remove_staged`` (for example an index delete by id) is called
-    with the archived ids only after the archive write has committed.
+    with the usable ids of ``hits`` only after the archive write has committed.
     """
-    rows = staged_rows(hits)
+    rows = rows_staged = staged_rows(hits)
+    schema = rows.select(*STAGED_COLUMNS).schema
     if _path_exists(spark, archive):
-        done = spark.read.parquet(archive).select("_id", "day", "hour")
+        done = spark.read.schema(schema).parquet(archive).select("_id", "day", "hour")
         # Dated rows join on the partition columns, so only the archive folders of the staged days
         # and hours are read (dynamic partition pruning); undated rows meet the NULL folder only.
         dated = rows.where(F.col("day").isNotNull()).join(done, ["_id", "day", "hour"], "left_anti")
@@ -173,10 +174,10 @@ def archive_staged_hits(
         )
         rows = dated.unionByName(undated)
     write_day_hour_archive(rows.select(*STAGED_COLUMNS), archive, mode="append")
-    archived = spark.read.parquet(archive).select(*STAGED_COLUMNS)
     if remove_staged is not None:
-        remove_staged(archived.select("_id"))
-    return archived
+        # All of this run's hits are in the archive now, whether this run or an earlier one put them there.
+        remove_staged(rows_staged.select("_id").distinct())
+    return spark.read.schema(schema).parquet(archive).select(*STAGED_COLUMNS)
 
 
 def staged_tweet_archive(

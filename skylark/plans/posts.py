@@ -166,12 +166,12 @@ def route_languages(spark: SparkSession, tables_dir: str, output: str | None = N
     routed = (
         lang.label_posts_auto(posts, stopwords(spark, tables_dir), "ascii")
         .select("status_id", "language", "text")
-        .where(F.col("language").isNotNull())
+        .where(F.col("text").isNotNull())  # just these have a label
     )
     # Rebalance groups rows by language folder while adaptive execution splits a large language
     # over many tasks (a plain repartition by language would put each language in one task).
     routed.hint("rebalance", "language").write.mode("overwrite").partitionBy("language").parquet(output)
-    return spark.read.parquet(output).select("status_id", "language", "text")
+    return spark.read.schema(routed.schema).parquet(output).select("status_id", "language", "text")
 
 
 def language_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,11 +40,33 @@ def test_staged_archive_keeps_each_id_once_across_reruns(spark, tmp_path):
     removed = []
     again = archive.archive_staged_hits(spark, hits(spark, ROWS), path, remove_staged=lambda ids: removed.append(ids.count()))
     assert sorted(r["_id"] for r in again.collect()) == ["A1", "B2", "C3", "D4"]
-    assert removed == [4]
+    archive.archive_staged_hits(spark, hits(spark, ROWS[:1]), path, remove_staged=lambda ids: removed.append(ids.count()))
+    assert removed == [4, 1]  # each run removes its own hits
     third = archive.archive_staged_hits(spark, hits(spark, ROWS), path)
     assert third.count() == 4
 
 
+def test_empty_and_undated_archives(spark, tmp_path):
+    schema = "content string, date timestamp, location string, username string, object_key string"
+    for name, rows, count in (("empty", [], 0), ("undated", [("a", None, "b", "c", "k")], 1)):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/archived_tweets.parquet")
+        result = archive.archive_tweets(spark, folder)
+        assert result.count() == count
+        assert dict(result.dtypes)["day"] == "date" and dict(result.dtypes)["hour"] == "int"
+
+
+def test_daily_language_counts(spark, tmp_path, small_tables):
+    schema = "content string, date timestamp, location string, username string, object_key string"
+    day = dt.datetime(2020, 3, 1, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [("the and of", day, "", "", ""), ("the and was", day, "", "", ""), ("null", day, "", "", ""), ("que los las", None, "", "", "")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/archived_tweets.parquet")
+    spark.read.parquet(f"{small_tables}/stopword_lines.parquet").write.parquet(f"{tmp_path}/stopword_lines.parquet")
+    found = {tuple(r) for r in archive.archive_daily_language_counts(spark, str(tmp_path)).collect()}
+    assert found == {(dt.date(2020, 3, 1), "english", 2), (None, "spanish", 1)}
+
+
+
 def test_archive_round_trip(spark, small_tables, tmp_path):
     written = archive.archive_tweets(spark, small_tables, output=str(tmp_path / "a"))
     source = spark.read.parquet(f"{small_tables}/archived_tweets.parquet")

@@ -103,3 +103,14 @@ def test_device_action_totals_use_named_view(spark):
     totals = ev.device_action_totals(ev.drop_incomplete(parse_events(lines, repair=None)), view="test_action_counts")
     assert {r["action"]: r["total_count"] for r in totals.collect()} == {"on": 1, "off": 1}
     assert spark.table("test_action_counts").count() == 2
+
+
+def test_only_whole_json_objects_are_events(spark):
+    whole = '{"time":"2024-01-01 04:00:00","customer":"c","action":"on","device":"d"}'
+    # Made-up damage: each of these lines is not one JSON object.
+    damaged = [whole + " trailing", whole + whole, whole + "," + whole, whole.replace('"', "'"), f"[{whole}]", "1", '"x"', "null", whole + "]", whole[:-1]]
+    lines = spark.createDataFrame([(i, line) for i, line in enumerate([whole, " " + whole + " ", "{}", *damaged])], "line_no int, line string")
+    parsed = parse_events(lines, with_flag=True)
+    assert [r["not_json"] for r in parsed.orderBy("line_no").collect()] == [False] * 3 + [True] * len(damaged)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

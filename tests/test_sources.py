@@ -103,7 +103,7 @@ def test_event_file_stream_reads_one_file_per_trigger(spark, tmp_path):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     stream = events.read_event_file_stream(spark, str(folder))
     out = str(tmp_path / "out")
-    jobs.start_event_console(stream, out, str(tmp_path / "ck"), show_rows=0).awaitTermination()
+    jobs.start_event_console(stream, out, str(tmp_path / "ck"), show=False).awaitTermination()
     got = {(r["batch_id"], r["file_name"], r["action"], r["time"]) for r in spark.read.parquet(out).collect()}
     noon = dt.datetime(2024, 1, 1, 15, 4, 5)
     assert got == {(0, "0.json", "on", noon), (1, "1.json", "off", noon)}
