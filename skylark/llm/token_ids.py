@@ -118,7 +118,7 @@ class WordEncoder:
         first = bounds[:-1]
         alone = [distinct[i] for i in index[first]]
         index[first] = len(distinct) + np.arange(len(first))
-        spaced = np.unique(index[index < len(distinct)]).tolist()
+        spaced = np.flatnonzero(np.bincount(index, minlength=len(distinct))[: len(distinct)]).tolist()
         ids: list[bytes] = [b""] * len(distinct)
         for i, found in zip(spaced, self._encode_words([distinct[i] for i in spaced]), strict=True):
             ids[i] = found
