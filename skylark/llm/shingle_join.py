@@ -40,7 +40,7 @@ FLUSH = 1_000_000
 GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
-PARTNERS = 3
+PARTNERS = 8
 # Least number of parts of the universe by which sets are counted to rule out pairs.
 LEAST_PARTS = 256
 # Sets to compare whose ids are sent to every task (16 MB of numbers).
