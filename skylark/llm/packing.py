@@ -27,6 +27,8 @@ TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
 # Rest pieces waiting to be packed; more of them give better fits and fewer cuts.
 POOL_PIECES = 2_000
+# Bytes of text encoded at once; a task needs about 50 times as much memory while it encodes them.
+SLICE_BYTES = 4 << 20
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -149,7 +151,7 @@ def _pack_batches(
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     for batch in batches:
-        for rows in text_slices(batch, "text"):
+        for rows in text_slices(batch, "text", SLICE_BYTES):
             ids, bounds = coder.encode(rows.column("text"))
             raw, bounds = ids.astype("<u4").tobytes(), bounds.tolist()
             end = np.array([end_id], dtype="<u4").tobytes()
