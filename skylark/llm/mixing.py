@@ -20,6 +20,10 @@ from skylark.session import job_folder
 BLOCKS = 1_024
 EXPONENTS_PER_SCAN = 15
 SCANS = 5
+# A plan of the sources up to this size is sent to every task; the documents then need no shuffle.
+BROADCAST_BYTES = 16 << 20
+# Beyond it, the documents of a source meet its plan in this many groups.
+GROUPS = 64
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -80,7 +84,8 @@ def mix_sources(
 
     sources = blocks.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     exponent = find_exponent(sources, target_entropy, max_repeats)
-    most = sources.agg(F.max("tokens")).first()[0] or 0
+    most, size = sources.agg(F.max("tokens"), F.sum(F.coalesce(F.octet_length("_source"), F.lit(0)) + 64)).first()
+    most = most or 0
     repeats = F.when(F.col("tokens") > 0, F.pow(F.lit(float(most)) / F.col("tokens"), F.lit(1.0 - exponent))).otherwise(1.0)
     plan = sources.withColumn("_repeats", F.round(repeats, 9)).withColumn("_whole", F.floor("_repeats").cast("int"))
 
@@ -93,7 +98,13 @@ def mix_sources(
     plan = plan.join(cuts, F.col("_source").eqNullSafe(F.col("_s")), "left").select("_source", "_repeats", "_whole", "_cut")
 
     passes = F.col("_whole") + F.when(F.col("_rank") <= F.col("_cut"), 1).otherwise(0)
-    mixed = dealt.join(plan, dealt[source].eqNullSafe(plan["_source"])).withColumn("mix_pass", F.explode(F.sequence(F.lit(1), passes)))
+    known = dealt[source].eqNullSafe(plan["_source"])
+    if (size or 0) <= BROADCAST_BYTES:
+        planned = dealt.join(F.broadcast(plan), known)
+    else:
+        plan = plan.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+        planned = dealt.join(plan, known & (dealt["_block"] % GROUPS == plan["_group"]))
+    mixed = planned.withColumn("mix_pass", F.explode(F.sequence(F.lit(1), passes)))
     # Later passes see the blocks in another order; a part pass fills only its part of the time.
     place = F.when(F.col("mix_pass") > F.col("_whole"), F.col("_rank")).otherwise(F.xxhash64("_block", "mix_pass", F.lit(seed + 2)))
     spread = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)

@@ -245,7 +245,7 @@ def test_top_products(spark, odd_tables):
     assert top_products.embedding_neighbours(table.limit(0)).count() == 0
 
 
-def test_source_mix(spark, odd_documents, no_documents):
+def test_source_mix(spark, odd_documents, no_documents, monkeypatch):
     rows = [(i, "x" * 400, "en", "big" if i < 3000 else f"s{i % 4}", "") for i in range(3600)]
     table = spark.createDataFrame(rows, SOURCE)
     mixed = mixing.mix_sources(table, target_entropy=0.95, max_repeats=2.5)
@@ -255,6 +255,11 @@ def test_source_mix(spark, odd_documents, no_documents):
         if name != "big":
             assert distinct == 150 and 2.3 < n / 150 <= 2.6
     assert mixed.where("mix_position < 0 OR mix_position > 1").count() == 0
+    # The join for very many sources gives the same mix.
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+    joined = mixing.mix_sources(table, target_entropy=0.95, max_repeats=2.5)
+    monkeypatch.undo()
+    assert joined.exceptAll(mixed).count() == 0 and joined.count() == mixed.count()
     # Equal sources are left as they are, rows without a source or text too.
     assert mixing.mix_sources(odd_documents).select("doc_id").distinct().count() == len(ODD_TEXTS)
     assert mixing.mix_sources(no_documents).count() == 0
