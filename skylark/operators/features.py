@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions.porter import stem_token_arrays
 from skylark.functions.tokens import clean_tokens, remove_words
+from skylark.operators.language import MAX_LEXICON_WORDS, LexiconTooLarge, load_lexicon
 from skylark.operators.words import explode_present
 
 # MLlib's default vocabulary size.
@@ -39,6 +40,36 @@ def tokenize_text(text: Column, stopwords: Iterable[str], stem: bool = True) ->
     return stem_token_arrays(tokens) if stem else tokens
 
 
+def without_words(rows: DataFrame, tokens: str, words: DataFrame) -> DataFrame:
+    """``rows`` whose array ``tokens`` has lost all of ``words(word)``, a table of any size.
+
+    The distinct tokens of each distinct array are joined with the words; only the found ones come
+    back to the rows.  Order and repeats of the other tokens stay.
+    """
+    keyed = rows.withColumn("_key", F.sha2(F.to_json(tokens), 256))
+    texts = keyed.where(F.col("_key").isNotNull()).select("_key", F.array_distinct(tokens).alias("_own")).dropDuplicates(["_key"])
+    found = explode_present(texts, F.col("_own"), "word", ["_key"]).join(words.select("word").distinct(), "word")
+    found = found.groupBy("_key").agg(F.collect_set("word").alias("_found"))
+    kept = F.when(F.col("_found").isNull(), F.col(tokens)).otherwise(F.filter(tokens, lambda t: ~F.array_contains("_found", t)))
+    return keyed.join(found, "_key", "left").withColumn(tokens, kept).drop("_key", "_found")
+
+
+def add_tokens(
+    rows: DataFrame, stopwords: DataFrame, text: str, name: str = "tokens", stem: bool = True, max_words: int = MAX_LEXICON_WORDS
+) -> DataFrame:
+    """Add the tokens of ``tokenize_text`` without the English words of ``stopwords(language, word)``.
+
+    Up to ``max_words`` the words travel with the plan and no row moves; longer lists are joined.
+    """
+    english = stopwords.where("language = 'english'")
+    try:
+        words = load_lexicon(english, max_words)["english"]
+    except LexiconTooLarge:
+        kept = without_words(rows.withColumn(name, clean_tokens(F.col(text))), name, english)
+        return kept.withColumn(name, stem_token_arrays(F.col(name))) if stem else kept
+    return rows.withColumn(name, tokenize_text(F.col(text), words, stem))
+
+
 def term_counts(tokens: Column) -> Column:
     """``array<struct<term, tf>>``: each distinct token with its number of occurrences, by term."""
 

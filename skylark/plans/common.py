@@ -23,10 +23,6 @@ def lexicon(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
     return load_lexicon(stopwords(spark, tables_dir))
 
 
-def english_stopwords(spark: SparkSession, tables_dir: str) -> list[str]:
-    return list(lexicon(spark, tables_dir).get("english", []))
-
-
 # ---------------------------------------------------------------- SQL fragments
 # Shared pieces of the DuckDB statements that state the jobs' results over the same tables
 # (registered as views under their table names).

@@ -60,6 +60,9 @@ def action_counts_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.action_counts_by_device(drop_incomplete(spark, tables_dir))
 
 
+def customer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of activity per customer, separated by ``gap_minutes`` or more without events."""
+    return ev.customer_sessions(drop_incomplete(spark, tables_dir), gap_minutes)
 
 
 # ---------------------------------------------------------------- SQL statements of the results
@@ -128,3 +131,15 @@ REPAIR_TIMESTAMPS_SQL = (
     "FROM (SELECT file_name, line_no, line, regexp_replace(line, '^(.*?) (AM|PM)', '\\1', 's') AS stripped "
     "FROM event_lines WHERE NOT regexp_full_match(line, '\\s*')))"
 )
+
+CUSTOMER_SESSIONS_SQL = f"""
+WITH events AS ({DROP_INCOMPLETE_SQL}),
+steps AS (SELECT *, lag(time) OVER (PARTITION BY customer ORDER BY time) AS before FROM events),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE before IS NULL OR time - before >= INTERVAL 30 MINUTE)
+        OVER (PARTITION BY customer ORDER BY time RANGE UNBOUNDED PRECEDING) AS session
+    FROM steps
+)
+SELECT customer, min(time) AS session_start, max(time) AS session_end, count(*) AS events,
+       count(DISTINCT device) AS devices, count(DISTINCT action) AS actions
+FROM numbered GROUP BY customer, session"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skylark.operators import features as feat
 from skylark.operators import language as lang
 from skylark.plans.archive import keep_content
-from skylark.plans.common import lexicon, table
+from skylark.plans.common import stopwords, table
 from skylark.session import checkpoint_root, job_folder
 
 DOC_KEYS = ["object_key", "username", "date"]
@@ -22,12 +22,12 @@ DOC_KEYS = ["object_key", "username", "date"]
 
 def documents(spark: SparkSession, tables_dir: str, with_language: bool = False) -> DataFrame:
     """Archive documents with ``terms`` (term, tf pairs) and optionally their unicode ``language``."""
-    lex = lexicon(spark, tables_dir)
-    rows = keep_content(table(spark, tables_dir, "archived_tweets"))
-    content = F.col("content")
-    extra = [lang.language_label(content, lex, "unicode").alias("language")] if with_language else []
-    tokens = feat.tokenize_text(content, lex.get("english", []))
-    return rows.select(*DOC_KEYS, *extra, feat.term_counts(tokens).alias("terms"))
+    words = stopwords(spark, tables_dir)
+    rows = keep_content(table(spark, tables_dir, "archived_tweets")).select(*DOC_KEYS, "content")
+    if with_language:
+        rows = lang.label_posts_auto(rows, words, "unicode", text_col="content")
+    tokens = feat.add_tokens(rows, words, "content")
+    return tokens.select(*DOC_KEYS, *["language"] * with_language, feat.term_counts(F.col("tokens")).alias("terms"))
 
 
 def _fixed(docs: DataFrame) -> DataFrame:
@@ -124,10 +124,9 @@ def tweet_topic_clusters(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 
-    lex = lexicon(spark, tables_dir)
     rows = keep_content(table(spark, tables_dir, "archived_tweets"))
-    tokens = feat.tokenize_text(F.col("content"), lex.get("english", []))
-    docs = _fixed(rows.select(*DOC_KEYS, tokens.alias("tokens"), feat.term_counts(tokens).alias("terms")))
+    rows = feat.add_tokens(rows, stopwords(spark, tables_dir), "content")
+    docs = _fixed(rows.select(*DOC_KEYS, "tokens", feat.term_counts(F.col("tokens")).alias("terms")))
     vocab = feat.fit_vocabulary(feat.term_statistics(docs), vocab_size, 1.0)
     terms = [r["term"] for r in vocab.orderBy("index").select("term").collect()]
     if not terms:

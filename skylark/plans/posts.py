@@ -11,11 +11,10 @@ from skylark.functions.splitting import split_on_spaces, split_on_whitespace
 from skylark.functions.times import utc_day, utc_hour_start
 from skylark.functions.tokens import ascii_tokens as ascii_token_array
 from skylark.functions.tokens import clean_tokens as clean_token_array
-from skylark.functions.tokens import remove_words
 from skylark.functions.tokens import wordpunct_tokens as wordpunct_token_array
 from skylark.functions.payloads import encode_tweet_payloads
 from skylark.operators import language as lang
-from skylark.operators.features import top_terms, tokenize_text
+from skylark.operators.features import add_tokens, top_terms
 from skylark.operators.tweets import (
     dedupe_by_key,
     keyword_matches,
@@ -32,7 +31,6 @@ from skylark.plans.common import (
     SPACE_SPLIT,
     WHITESPACE_SPLIT,
     WORDPUNCT_TOKENS_SQL,
-    english_stopwords,
     java_split_sql,
     stopwords,
     labelled_sql,
@@ -81,26 +79,24 @@ def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_words(_statuses(spark, tables_dir), clean_token_array(F.col("text")), ["status_id"], "token")
 
 
+def _tokenized(spark: SparkSession, tables_dir: str, stem: bool = True) -> DataFrame:
+    posts = _statuses(spark, tables_dir).select("status_id", "text")
+    return add_tokens(posts, stopwords(spark, tables_dir), "text", stem=stem)
+
+
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tokens without English stopwords, positions renumbered."""
-    words = english_stopwords(spark, tables_dir)
-    tokens = remove_words(clean_token_array(F.col("text")), words)
-    return explode_words(_statuses(spark, tables_dir), tokens, ["status_id"], "token")
+    return explode_words(_tokenized(spark, tables_dir, stem=False), F.col("tokens"), ["status_id"], "token")
 
 
 def stem_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Porter stems of the stopword-free tokens: ``status_id, pos, stem``."""
-    words = english_stopwords(spark, tables_dir)
-    stems = tokenize_text(F.col("text"), words)
-    return explode_words(_statuses(spark, tables_dir), stems, ["status_id"], "stem")
+    return explode_words(_tokenized(spark, tables_dir), F.col("tokens"), ["status_id"], "stem")
 
 
 def tokenize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's cleaned, stopword-free, stemmed tokens as ``tokenized_content``."""
-    words = english_stopwords(spark, tables_dir)
-    return _statuses(spark, tables_dir).select(
-        "status_id", tokenize_text(F.col("text"), words).alias("tokenized_content")
-    )
+    return _tokenized(spark, tables_dir).select("status_id", F.col("tokens").alias("tokenized_content"))
 
 
 # ---------------------------------------------------------------- languages

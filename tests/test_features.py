@@ -103,3 +103,16 @@ def test_topic_clusters_cover_every_document(spark, small_tables):
     docs = plans.documents(spark, small_tables)
     assert topics.count() == docs.count()
     assert {r["topic"] for r in topics.collect()} <= set(range(4))
+
+
+def test_long_stopword_lists_are_joined(spark, small_tables):
+    from skylark.plans.common import stopwords
+
+    posts = spark.read.parquet(f"{small_tables}/statuses.parquet").select("status_id", "text")
+    words = stopwords(spark, small_tables)
+    # Words that occur in no post change nothing, however many they are.
+    more = words.unionAll(spark.range(25_000).select(F.lit("english"), F.format_string("0unused%d", "id")))
+    for stem in (False, True):
+        short = feat.add_tokens(posts, words, "text", stem=stem)
+        long = feat.add_tokens(posts, more, "text", stem=stem)
+        assert short.exceptAll(long).count() == 0 and long.exceptAll(short).count() == 0

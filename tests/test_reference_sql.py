@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from skylark.plans import archive, events, files, posts, topics
+from skylark.plans import archive, events, files, posts, topics, trends
 from tests.compare import diff, duckdb_rows, spark_rows
 
 CASES = [
@@ -53,6 +53,9 @@ CASES = [
     ("event_line_rejects", events.event_line_rejects, events.EVENT_LINE_REJECTS_SQL),
     ("device_action_report", events.device_action_report, events.DEVICE_ACTION_REPORT_SQL),
     ("action_counts_by_device", events.action_counts_by_device, events.ACTION_COUNTS_BY_DEVICE_SQL),
+    ("customer_sessions", events.customer_sessions, events.CUSTOMER_SESSIONS_SQL),
+    ("trending_words_by_day", trends.trending_words_by_day, trends.TRENDING_WORDS_BY_DAY_SQL),
+    ("keyword_companions", trends.keyword_companions, trends.KEYWORD_COMPANIONS_SQL),
     ("repair_timestamps", events.repair_timestamps, events.REPAIR_TIMESTAMPS_SQL),
 ]
 
