@@ -110,14 +110,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line feed, text and line feed of every turn, ``loss_sha256`` the
     unescaped text under the loss spans.
     """
-    formatted = format_conversations(conversations)
-    turns = parse_conversation(F.col("formatted"))
-    spoken = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    formatted = format_conversations(conversations).withColumn("_turns", parse_conversation(F.col("formatted")))
+    spoken = F.array_join(F.transform("_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     masked = F.transform(
         "loss_spans",
         lambda s: _unescape(F.col("formatted").substr((s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int"))),
     )
-    read = formatted.withColumns({"_n": F.size(turns).cast("bigint"), "_spoken": spoken, "_loss": F.array_join(masked, "")})
+    read = formatted.withColumns({"_n": F.size("_turns").cast("bigint"), "_spoken": spoken, "_loss": F.array_join(masked, "")})
     return read.select(
         "conv_id",
         F.col("_n").alias("n_turns"),
