@@ -112,3 +112,13 @@ def mix_sources(
     mixed = mixed.withColumn("mix_position", (F.col("mix_pass") - 1 + spread * length) / F.col("_repeats"))
     kept = [F.col(new).alias(name) for name, new in named.items() if name not in ("mix_pass", "mix_position")]
     return mixed.select(*kept, "mix_pass", "mix_position")
+
+
+def in_mix_order(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """The rows of ``mix_sources`` sorted by ``mix_position``, so that each stretch is a mix of the sources.
+
+    The documents of a block share a position; they are spread over the width of a block, among
+    those of the other sources.
+    """
+    row = F.xxhash64(*[c for c in ("doc_id", "text") if c in mixed.columns], "mix_pass", F.lit(seed + 3))
+    return mixed.orderBy(F.col("mix_position") + F.pmod(row, F.lit(1 << 30)) / float(BLOCKS << 30))

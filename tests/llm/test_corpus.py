@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skylark.llm import chat, grammar, html_text, mixing, packing, personal_data, quality_rules, ranking, shingle_join, top_products
 from skylark.llm.components import connected_components
 from skylark.llm.shingles import shingle_sets
@@ -265,6 +266,20 @@ def test_source_mix(spark, odd_documents, no_documents, monkeypatch):
     assert mixing.mix_sources(no_documents).count() == 0
 
 
+def test_mixed_documents_are_in_mix_order(spark):
+    rows = [(i, f"text {i} " * 40, "en", "big" if i < 3000 else "small", "") for i in range(3600)]
+    mixed = [(r.doc_id, r.source) for r in corpus_pipeline.source_mix(spark, spark.createDataFrame(rows, SOURCE), "").collect()]
+    places = collections.defaultdict(list)
+    for place, (doc_id, _) in enumerate(mixed):
+        places[doc_id].append(place)
+    gaps = [own[1] - own[0] for own in places.values() if len(own) > 1]
+    assert len(places) == 3600 and len(gaps) > 300
+    assert np.median(gaps) > len(mixed) / 5
+    # Every tenth of the rows holds the sources at about their shares of the whole.
+    small = np.array([source == "small" for _, source in mixed])
+    assert all(abs(part.mean() - small.mean()) < 0.1 for part in np.array_split(small, 10))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
