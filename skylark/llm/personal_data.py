@@ -121,12 +121,16 @@ def _votes(text: str, kind: str, start: int, end: int) -> str:
 
 
 def propose_spans(text: str) -> list[Span]:
-    """Certain spans and the looser ones that touch none of them, each with its vote pattern."""
+    """Certain spans and the looser ones that reach beyond them, each with its vote pattern.
+
+    A secret may hold digits that pass for a card number; both are listed, as the card alone would
+    leave the rest of the secret.
+    """
     certain = certain_spans(text)
     spans = [Span(*s, True, _votes(text, *s)) for s in certain]
     taken = [(a, b) for _, a, b in certain]
     for kind, start, end in sorted(set(_loose_spans(text)), key=lambda s: (s[1], -s[2])):
-        if all(end <= a or b <= start for a, b in taken):
+        if not any(a <= start and end <= b for a, b in taken):
             taken.append((start, end))
             spans.append(Span(kind, start, end, False, _votes(text, kind, start, end)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))

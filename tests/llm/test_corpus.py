@@ -219,6 +219,15 @@ def test_personal_data_goes(spark, odd_documents, no_documents):
     assert personal_data.span_digests(no_documents).count() == 0
 
 
+def test_secrets_go_whole(spark):
+    # Made-up secrets with digits that pass for a card number inside, at the end and beyond it.
+    secrets = ['token = "abcdef4111111111111111abcdefabcdefabcdef"', "ABCD4111111111111111", "secret=abcdefgh4111 1111 1111 1111"]
+    table = spark.createDataFrame([(i, f"so {s} it is") for i, s in enumerate(secrets)], "doc_id int, text string")
+    assert [r.text for r in personal_data.redact_personal_data(table).orderBy("doc_id").collect()] == ["so [secret] it is"] * 3
+    spans = [r.spans for r in personal_data.span_digests(table).orderBy("doc_id").collect()]
+    assert spans == ["secret:3:53,card:18:34", "secret:3:23,card:7:23", "secret:3:22,card:18:37"]
+
+
 def test_ranking_on_held_out_labels(spark, mid_tables, no_documents):
     documents, labels = (spark.read.parquet(f"{mid_tables}/{t}.parquet") for t in ("documents", "labels"))
     scores = ranking.quality_scores(documents, labels)
