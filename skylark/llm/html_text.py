@@ -20,6 +20,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_BLANK = re.compile(r"[ \t\n\r\f]*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -37,6 +38,8 @@ IMPLIED_END = {
     "thead": {"caption", "colgroup"}, "tbody": {"thead", "tbody", "tr", "td", "th", "caption"},
     "tfoot": {"thead", "tbody", "tr", "td", "th"}, "body": {"head"},
 }
+# An open head ends before any other start tag, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BOUNDARIES = {
     "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select", "datalist"}, "optgroup": {"select"},
 }
@@ -77,12 +80,17 @@ def build_tree(html: str) -> Node:
     stack, at = [root], 0
     while match := _TOKEN.search(html, at):
         if match.start() > at:
-            stack[-1].children.append(html[at : match.start()])
+            _add_text(stack, html[at : match.start()])
         at = match.end()
         mark, name, attributes = match.group(1), match.group(2), match.group(3)
         if not name or mark in ("!", "?"):
             continue
         tag = name.lower()
+        if stack[-1].tag == "head":
+            if tag in ("head", "html") and not mark:
+                continue
+            if tag == "br" or not mark and tag not in IN_HEAD:
+                stack.pop()
         if mark == "/":
             _close(stack, {tag}, {"table"} if tag not in ("table", "body", "html") else set())
             if tag == "br":
@@ -103,10 +111,16 @@ def build_tree(html: str) -> Node:
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(node)
     if at < len(html):
-        stack[-1].children.append(html[at:])
+        _add_text(stack, html[at:])
     return root
 
 
+def _add_text(stack: list[Node], text: str) -> None:
+    if stack[-1].tag == "head" and not _BLANK.fullmatch(text):
+        stack.pop()
+    stack[-1].children.append(text)
+
+
 def _close(stack: list[Node], tags: set[str], boundaries: set[str]) -> bool:
     """End the nearest open element of ``tags``, with all inside it, if no boundary lies before it."""
     for k in range(len(stack) - 1, 0, -1):

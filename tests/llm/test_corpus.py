@@ -299,6 +299,9 @@ def test_mixed_documents_are_in_mix_order(spark):
         ("a<div hidden>no</div><p style='display: none'>no</p><script>if (a < b) '</p>'</script>&lt;b&gt;", "a<b>"),
         ("<ol><li>q<li value=7>r</ol><pre> a\n  b</pre>x < 3", "1. q\n7. r\n\n a\n  b\n\nx < 3"),
         ("<title>t</title>one<br>two<br><br>three<!-- no --><input value=v>", "one\ntwo\n\nthree v"),
+        ("<html><head><title>t</title><p>Hello<p>you", "Hello\n\nyou"),
+        ("<head><meta charset=utf-8><noscript><img alt=no></noscript>\n<style>no</style> bare <b>text</b>", "bare text"),
+        ("<head><head><title>t</title></head><body>one<head>two", "onetwo"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<ul><li>" * 3000 + "end", None),
     ],
