@@ -44,6 +44,14 @@ BOUNDARIES = {
     "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "option": {"select", "datalist"}, "optgroup": {"select"},
 }
 CLOSE_PARAGRAPH = BLOCKS - {"body", "html", "tr", "thead", "tbody", "tfoot", "caption", "option", "optgroup", "legend"}
+SECTIONS = frozenset("thead tbody tfoot".split())
+CELLS = frozenset("td th".split())
+# Parts of a table, and the elements between them and the table that stay open when they start.
+TABLE_PARTS = {
+    **dict.fromkeys(("caption", "colgroup", *SECTIONS), ()), "col": ({"colgroup"},), "tr": (SECTIONS,),
+    **dict.fromkeys(CELLS, (SECTIONS, {"tr"})),
+}
+TABLE_FRAME = SECTIONS | {"table", "tr"}
 # Deeper elements are read as part of the deepest one, as browsers do.
 MAX_DEPTH = 150
 
@@ -98,7 +106,12 @@ def build_tree(html: str) -> Node:
             continue
         if tag in CLOSE_PARAGRAPH:
             _close(stack, {"p"}, {"table", "td", "th", "button", "object"})
-        if tag in IMPLIED_END:
+        if tag in TABLE_PARTS and _close_to_table(stack, tag):
+            if tag in CELLS and stack[-1].tag != "tr" and len(stack) < MAX_DEPTH:
+                row = Node("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+        elif tag in IMPLIED_END:
             for _ in range(3):  # a row ends its cell, then the row before it
                 if not _close(stack, IMPLIED_END[tag], BOUNDARIES.get(tag, {"table"})):
                     break
@@ -108,6 +121,8 @@ def build_tree(html: str) -> Node:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             node.children.append(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
+        elif tag == "form" and stack[-1].tag in TABLE_FRAME:
+            continue  # a form between the parts of a table holds none of them
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(node)
     if at < len(html):
@@ -121,6 +136,18 @@ def _add_text(stack: list[Node], text: str) -> None:
     stack[-1].children.append(text)
 
 
+def _close_to_table(stack: list[Node], tag: str) -> bool:
+    """End all open elements of the nearest table that cannot hold ``tag``; false outside of tables."""
+    for k in range(len(stack) - 1, 0, -1):
+        if stack[k].tag == "table":
+            k += 1
+            for holders in TABLE_PARTS[tag]:
+                k += k < len(stack) and stack[k].tag in holders
+            del stack[k:]
+            return True
+    return False
+
+
 def _close(stack: list[Node], tags: set[str], boundaries: set[str]) -> bool:
     """End the nearest open element of ``tags``, with all inside it, if no boundary lies before it."""
     for k in range(len(stack) - 1, 0, -1):
@@ -235,27 +262,29 @@ def _item(node: Node, page: _Page, mark: str) -> None:
             page.add_line((mark if k == 0 else " " * len(mark)) + line)
 
 
-def _rows(node: Node) -> Iterator[Node]:
+def _rows(node: Node, outside: Node) -> Iterator[Node]:
+    """The rows of a table or a part of it; all else that it holds is added to ``outside``."""
     for child in node.children:
-        if isinstance(child, Node) and not child.hidden():
+        if isinstance(child, str) or child.tag not in ("tr", "colgroup", "col", *SECTIONS):
+            outside.children.append(child)
+        elif not child.hidden():
             if child.tag == "tr":
                 yield child
-            elif child.tag in ("thead", "tbody", "tfoot"):
-                yield from _rows(child)
+            else:
+                yield from _rows(child, outside)
 
 
 def _table(table: Node, page: _Page) -> None:
     """Captions and stray text first, then the rows with their cells in columns."""
-    parts = {"tr", "thead", "tbody", "tfoot", "colgroup", "col"}
     outside = Node("div")
-    outside.children = [c for c in table.children if isinstance(c, str) or c.tag not in parts]
+    found = list(_rows(table, outside))
     _render(outside, page)
     page.break_line()
     rows = []
-    for row in _rows(table):
+    for row in found:
         loose = Node("div")
-        loose.children = [c for c in row.children if isinstance(c, str) or c.tag not in ("td", "th")]
-        cells = [_lines(c) for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden()]
+        loose.children = [c for c in row.children if isinstance(c, str) or c.tag not in CELLS]
+        cells = [_lines(c) for c in row.children if isinstance(c, Node) and c.tag in CELLS and not c.hidden()]
         if stray := _lines(loose):
             cells.append(stray)
         rows.append(cells)

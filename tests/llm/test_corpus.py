@@ -302,6 +302,9 @@ def test_mixed_documents_are_in_mix_order(spark):
         ("<html><head><title>t</title><p>Hello<p>you", "Hello\n\nyou"),
         ("<head><meta charset=utf-8><noscript><img alt=no></noscript>\n<style>no</style> bare <b>text</b>", "bare text"),
         ("<head><head><title>t</title></head><body>one<head>two", "onetwo"),
+        ("<table><thead><th>Name<th>Price</thead><tbody><tr><td>ab<td>1</table>", "Name  Price\nab    1"),
+        ("<table><tbody><form><tr><td>a<td>b</tr></form></tbody></table>c", "a  b\n\nc"),
+        ("<table><colgroup><col><col><tr><td>a<td>b<tbody>stray<div>too<tr><td>c</table>", "stray\ntoo\na  b\nc"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<ul><li>" * 3000 + "end", None),
     ],
