@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html import unescape
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,11 +20,22 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+_UNQUOTED_SLASH = re.compile(r"=\s*[^\s\"'>]*/$")
 _BLANK = re.compile(r"[ \t\n\r\f]*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template noscript title iframe noembed noframes datalist object svg math audio video canvas".split())
+HIDDEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas".split())
+# Drawings and formulas: their parts that are not shown, those that hold HTML, and HTML tags that end them.
+DRAWN = frozenset(("svg", "math"))
+HIDDEN_DRAWN = frozenset(
+    "title desc metadata defs symbol clippath mask marker pattern script style annotation annotation-xml mphantom".split()
+)
+HOLD_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+END_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p "
+    "pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 # Blocks with an empty line around them, and blocks that only begin a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure fieldset menu".split())
 BLOCKS = SPACED | frozenset(
@@ -57,10 +68,10 @@ MAX_DEPTH = 150
 
 
 class Node:
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "drawn", "tag")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: str = "", drawn: bool = False):
+        self.tag, self.attributes, self.drawn, self.children = tag, attributes, drawn, []
 
     def attribute(self, name: str) -> str | None:
         if name not in self.attributes.lower():
@@ -71,13 +82,14 @@ class Node:
         return None
 
     def hidden(self) -> bool:
-        if self.tag in HIDDEN:
+        if self.tag in (HIDDEN_DRAWN if self.drawn else HIDDEN):
             return True
         if not self.attributes:
             return False
         return (
             self.attribute("hidden") is not None
             or bool(_HIDDEN_STYLE.search(self.attribute("style") or ""))
+            or self.drawn and (self.attribute("display") == "none" or self.attribute("visibility") in ("hidden", "collapse"))
             or self.tag == "input" and (self.attribute("type") or "").lower() == "hidden"
         )
 
@@ -86,12 +98,18 @@ def build_tree(html: str) -> Node:
     """The elements of a page; unclosed and misplaced tags are mended."""
     root = Node("#root")
     stack, at = [root], 0
+    drawings = False
     while match := _TOKEN.search(html, at):
         if match.start() > at:
             _add_text(stack, html[at : match.start()])
         at = match.end()
         mark, name, attributes = match.group(1), match.group(2), match.group(3)
         if not name or mark in ("!", "?"):
+            if drawings and html.startswith("<![CDATA[", match.start()) and _drawing(stack):
+                start = match.start() + len("<![CDATA[")
+                end = html.find("]]>", start)
+                stack[-1].children.append(escape(html[start : end if end >= 0 else len(html)]))
+                at = end + 3 if end >= 0 else len(html)
             continue
         tag = name.lower()
         if stack[-1].tag == "head":
@@ -104,6 +122,18 @@ def build_tree(html: str) -> Node:
             if tag == "br":
                 stack[-1].children.append(Node("br"))
             continue
+        drawings |= tag in DRAWN
+        if drawings:
+            place = _drawing(stack)
+            if place and tag in END_DRAWN:
+                del stack[place:]
+            elif place or tag in DRAWN:
+                node = Node(tag, attributes, True)
+                stack[-1].children.append(node)
+                # Only here a slash ends an element.
+                if not (attributes.endswith("/") and not _UNQUOTED_SLASH.search(attributes)) and len(stack) < MAX_DEPTH:
+                    stack.append(node)
+                continue
         if tag in CLOSE_PARAGRAPH:
             _close(stack, {"p"}, {"table", "td", "th", "button", "object"})
         if tag in TABLE_PARTS and _close_to_table(stack, tag):
@@ -130,6 +160,14 @@ def build_tree(html: str) -> Node:
     return root
 
 
+def _drawing(stack: list[Node]) -> int:
+    """Where the drawing or formula begins whose own parts are being read; 0 in HTML."""
+    place = len(stack)
+    while stack[place - 1].drawn and stack[place - 1].tag not in HOLD_HTML:
+        place -= 1
+    return place if place < len(stack) else 0
+
+
 def _add_text(stack: list[Node], text: str) -> None:
     if stack[-1].tag == "head" and not _BLANK.fullmatch(text):
         stack.pop()
@@ -206,7 +244,16 @@ def _render(node: Node, page: _Page) -> None:
         tag = child.tag
         if child.hidden():
             continue
-        if tag == "br":
+        if child.drawn:
+            # Labels of a drawing stand apart, and so do the cells of a matrix.
+            if tag == "text":
+                page.break_line()
+            elif tag == "mtd":
+                page.text(" ")
+            _render(child, page)
+            if tag == "text":
+                page.break_line()
+        elif tag == "br":
             if page.line.strip(" "):
                 page.break_line()
             else:

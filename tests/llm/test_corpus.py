@@ -305,6 +305,10 @@ def test_mixed_documents_are_in_mix_order(spark):
         ("<table><thead><th>Name<th>Price</thead><tbody><tr><td>ab<td>1</table>", "Name  Price\nab    1"),
         ("<table><tbody><form><tr><td>a<td>b</tr></form></tbody></table>c", "a  b\n\nc"),
         ("<table><colgroup><col><col><tr><td>a<td>b<tbody>stray<div>too<tr><td>c</table>", "stray\ntoo\na  b\nc"),
+        ("a <svg><title>no</title><defs><text>no</text></defs><text x=1>One</text><text>Two</text><text display='none'>no</text></svg> b", "a\nOne\nTwo\nb"),
+        ("<div><svg width='5'/>after <svg><style/><path d='M0'/><text><![CDATA[1 > 0 &amp;]]></text></svg></div>", "after\n1 > 0 &amp;"),
+        ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math> holds", "so x=1 holds"),
+        ("<svg><svg><defs><p>open<svg><foreignObject><div>in<p>side</div></foreignObject></svg>", "open\n\nin\n\nside"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<ul><li>" * 3000 + "end", None),
     ],
