@@ -107,13 +107,17 @@ def _parts(shingles: np.ndarray) -> bytes:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and name of every set, and in one last row how often each class of contents occurs."""
+    """Size and name of every set, and in one last row how often each class of contents occurs.
+
+    The first copy of a set carries its parts; if that one has no id, so does the first with an id,
+    by which the text can be read again.
+    """
     names, types = ["doc_id", "n_shingles", "set_key", "n_indexed", "parts", "classes"], [pa.int64()] * 4 + [pa.binary()] * 2
-    classes, seen = np.zeros(CLASSES, dtype=np.int64), set()
+    classes, seen, nameless = np.zeros(CLASSES, dtype=np.int64), set(), set()
     for batch in batches:
         for rows in text_slices(batch, "text", SLICE_BYTES):
             sizes, keys, indexed, parts, contents = [], [], [], [], []
-            for shingles in shingle_sets(rows.column("text")):
+            for doc_id, shingles in zip(rows.column("doc_id").to_pylist(), shingle_sets(rows.column("text")), strict=True):
                 key = _key(shingles) if len(shingles) else None
                 count, counted = 0, None
                 if key is not None and key not in seen:
@@ -122,6 +126,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for found, keep in _indexed(shingles):
                         contents.append(found)
                         count += keep
+                    if doc_id is None:
+                        nameless.add(key)
+                elif key in nameless and doc_id is not None:
+                    nameless.remove(key)
+                    counted = _parts(shingles)
                 sizes.append(len(shingles))
                 keys.append(key)
                 indexed.append(count)

@@ -190,6 +190,14 @@ def test_near_copies(spark, mid_tables, odd_documents, no_documents):
     assert shingle_join.drop_near_copies(no_documents).count() == 0
 
 
+def test_near_copies_of_a_text_that_comes_first_without_id(spark):
+    text = " ".join(f"word{k}" for k in range(200))
+    rows = [(None, text), (7, text), (5, text + " more"), (9, "another text of some words")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = {(r.doc_id, r.component_id) for r in shingle_join.near_copies(table).collect()}
+    assert found == {(None, 5), (7, 5), (5, 5), (9, 9)}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
