@@ -1,6 +1,6 @@
 """The corpus jobs over a folder of tables; each returns its result as a DataFrame.
 
-Jobs that count tokens use the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names.
+Jobs that count tokens use the tokenizers in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -10,12 +10,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm import grammar, html_text, mixing, packing, personal_data, quality_rules, ranking, shingle_join, top_products
+from skylark.llm import (
+    bin_slack,
+    grammar,
+    html_text,
+    mixing,
+    packing,
+    personal_data,
+    phrases,
+    quality_rules,
+    ranking,
+    shingle_join,
+    top_products,
+)
 from skylark.sources.tables import read_table
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,3 +79,14 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as compressed token files and index them by reading the files back."""
     return grammar.token_files(spark, read_table(spark, sf_dir, "documents"), tokenizer_file())
+
+
+def tight_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the token ids of every document lie in the fewest sequences of up to 2,048 ids."""
+    pieces = bin_slack.pack_tightly(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.top_phrases(read_table(spark, sf_dir, "documents"))

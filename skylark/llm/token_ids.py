@@ -139,6 +139,50 @@ class WordEncoder:
         return self.words(texts).expand()
 
 
+class LowerCaseEncoder(WordEncoder):
+    """Encodes with a tokenizer that lowers letters, drops white space and never joins words.
+
+    There a text is the sequence of its words, whatever stands between them.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(tokenizer_file)
+        self._letters = _byte_letters()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        known, tokenize, plain, letters = self._words, self.tokenizer.model.tokenize, _PLAIN_WORD.fullmatch, self._letters
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        found = list(map(known.get, words))
+        rest = []
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            word = words[i]
+            if word.isascii() and word.isalpha():
+                tokens = tokenize(word.lower())
+            elif parts := plain(word):
+                stem, marks = parts.groups()
+                tokens = tokenize(stem.lower().translate(letters))
+                if marks:
+                    tokens += tokenize(marks)
+            else:
+                rest.append(i)
+                continue
+            found[i] = known[word] = array("I", [t.id for t in tokens]).tobytes()
+        for i, ids in zip(rest, self._whole([words[i] for i in rest]), strict=True):
+            found[i] = known[words[i]] = ids
+        return found
+
+    def words(self, texts: pa.Array) -> Words:
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        # Capitals and marks behind a word would only make more distinct words.  Special strings of
+        # the tokenizer count as such in small letters only, so texts that may hold some stay as they are.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.split_pattern(pc.replace_substring_regex(texts, "([a-zß-öø-ÿ])([,.]) ", r"\1 \2 "), " ")
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        return Words(*_joined(self._encode_words(coded.dictionary.to_pylist())), coded.indices.to_numpy().astype(np.int64), bounds - bounds[0])
+
+
 def _byte_letters() -> dict[int, str]:
     """How byte-level vocabularies spell the UTF-8 bytes of Latin-1 letters."""
     spelled = {}
@@ -169,8 +213,8 @@ def gather(pool: np.ndarray, starts: np.ndarray, index: np.ndarray) -> np.ndarra
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def encoder(tokenizer_file: str) -> WordEncoder:
+def encoder(tokenizer_file: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per Python worker."""
     if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
+        _ENCODERS[tokenizer_file] = kind(tokenizer_file)
     return _ENCODERS[tokenizer_file]
