@@ -27,20 +27,20 @@ from skylark.llm.token_ids import text_slices
 SLICE_BYTES = 16 << 20
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 
-# A block's row of places has the code -1; its other rows give each code's phrase and count.
+# A block's row of places has the code -1 and n groups; its other rows give each code's phrase and count.
 _WORDS = "block bigint, code int, lang string, word string, n bigint, places binary, codes binary"
 _PAIRS = "block bigint, code int, head bigint, tail bigint, n bigint, places binary, codes binary"
 
 
 def _rows(block: int, places: np.ndarray, codes: np.ndarray, groups: dict[str, pa.Array], n: np.ndarray) -> pa.RecordBatch:
-    """A block as rows: first its places, then its groups."""
+    """A block as rows: first its places and number of groups, then its groups."""
     size = len(n)
     packed = [pa.array([a.astype("<i4").tobytes()] + [None] * size, pa.binary()) for a in (places, codes)]
     columns = {
         "block": pa.array(np.full(size + 1, block)),
         "code": pa.array(np.arange(-1, size, dtype=np.int32)),
         **{name: pa.concat_arrays([pa.nulls(1, a.type), a]) for name, a in groups.items()},
-        "n": pa.array(np.concatenate(([0], n))),
+        "n": pa.array(np.concatenate(([size], n))),
         "places": packed[0],
         "codes": packed[1],
     }
@@ -55,7 +55,7 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch, "text", SLICE_BYTES):
             pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(rows.column("text"), "")), BREAKS)
-            words = pc.split_pattern_regex(pieces.flatten(), r"[\x20\x09]+")
+            words = pc.split_pattern(pc.replace_substring(pieces.flatten(), "\t", " "), " ")
             piece = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
             coded = words.flatten().dictionary_encode()
             kept = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
@@ -96,10 +96,8 @@ def _longer(blocks: DataFrame, keys: list[str], groups: DataFrame) -> DataFrame:
     """The blocks of phrases one word longer than those of ``blocks``, made of frequent ones only."""
     known = blocks.where("code >= 0").select("block", "code", *keys).join(groups.select("number", *keys), keys)
     known = known.groupBy("block").agg(F.collect_list(F.struct("code", "number")).alias("known"))
-    sizes = blocks.groupBy("block").agg((F.max("code") + 1).alias("size"))
-    places = blocks.where("code = -1").select("block", "places", "codes")
-    joined = places.join(known.join(sizes, "block"), "block")
-    joined = joined.select("block", "places", "codes", "size", F.col("known.code").alias("known"), F.col("known.number").alias("numbers"))
+    places = blocks.where("code = -1").select("block", "places", "codes", F.col("n").alias("size"))
+    joined = places.join(known, "block").select("block", "places", "codes", "size", F.col("known.code").alias("known"), F.col("known.number").alias("numbers"))
     return stored(joined.mapInArrow(_join_neighbours, _PAIRS), "occurrences")
 
 

@@ -184,10 +184,10 @@ def repair_conversations(turns: DataFrame, conversations: DataFrame | None = Non
     rows = turns.select("conv_id", said.alias("_said"))
     if conversations is not None:
         rows = rows.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
-    gaps = F.max("_said.turn") - F.min("_said.turn") + 1 - F.count_distinct("_said.turn")
-    grouped = rows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("_said")).alias("turns"), F.coalesce(gaps, F.lit(0)).cast("bigint").alias("gaps")
-    )
+    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("_said")).alias("turns"))
+    numbers = F.array_distinct(F.array_compact("turns.turn"))
+    gaps = F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers)
+    grouped = grouped.withColumn("gaps", F.coalesce(gaps, F.lit(0)).cast("bigint"))
     schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, turns array<struct<role:string,text:string>>, gaps bigint"
     grouped = grouped.withColumn("turns", F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))))
     found = stored(grouped.mapInArrow(_inspect, f"{schema}, {_FAULTS}"), "inspected-conversations")
