@@ -6,14 +6,15 @@ place with the next one of the same piece of text, gives the occurrences of long
 are counted by group, and those of frequent groups go on to the next length.
 
 The relation is stored in blocks.  A block holds the places and phrases of some megabytes of text as
-arrays, so that the join inside it is a merge of sorted arrays, and one row per distinct phrase with
-its count, so that common phrases are added up before the groups meet.  A phrase is known by the
+arrays, so that the join inside it is a merge of sorted arrays, and its distinct phrases with their
+counts, so that common phrases are added up before the groups meet.  A phrase is known by the
 numbers of its first and last k - 1 words, so nothing is told apart by hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,29 +23,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylark.llm.components import stored
+from skylark.llm.shingles import mix
 from skylark.llm.token_ids import text_slices
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 BREAKS = r"[.,;:!?\x0A-\x0D]"
+# Words whose phrases are counted in one group, and the least number of groups.
+GROUP = 2_000_000
+LEAST_GROUPS = 48
 
-# A block's row of places has the code -1 and n groups; its other rows give each code's phrase and count.
-_WORDS = "block bigint, code int, lang string, word string, n bigint, places binary, codes binary"
-_PAIRS = "block bigint, code int, head bigint, tail bigint, n bigint, places binary, codes binary"
+_PLACES = "block bigint, size int, places binary, codes binary"
+# Each block has a row for its places; its other rows hold a word, or a group of phrases, with counts.
+_WORDS = f"{_PLACES}, code int, lang string, word string, n bigint"
+_PHRASES = f"{_PLACES}, bucket int, first int, heads binary, tails binary, counts binary"
 
 
-def _rows(block: int, places: np.ndarray, codes: np.ndarray, groups: dict[str, pa.Array], n: np.ndarray) -> pa.RecordBatch:
-    """A block as rows: first its places and number of groups, then its groups."""
-    size = len(n)
-    packed = [pa.array([a.astype("<i4").tobytes()] + [None] * size, pa.binary()) for a in (places, codes)]
-    columns = {
-        "block": pa.array(np.full(size + 1, block)),
-        "code": pa.array(np.arange(-1, size, dtype=np.int32)),
-        **{name: pa.concat_arrays([pa.nulls(1, a.type), a]) for name, a in groups.items()},
-        "n": pa.array(np.concatenate(([size], n))),
-        "places": packed[0],
-        "codes": packed[1],
-    }
-    return pa.RecordBatch.from_pydict(columns)
+def _table(schema: str, **columns: list | np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Columns of one length as rows of ``schema``; columns that are not given are null."""
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
+    size = len(next(iter(columns.values())))
+    fields = dict(field.split() for field in schema.split(", "))
+    return pa.RecordBatch.from_pydict({k: pa.array(columns[k], kinds[t]) if k in columns else pa.nulls(size, kinds[t]) for k, t in fields.items()})
+
+
+def _place_row(schema: str, block: int, size: int, places: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+    packed = [[a.astype("<i4").tobytes()] for a in (places, codes)]
+    return _table(schema, block=[block], size=[size], places=packed[0], codes=packed[1])
 
 
 def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,41 +68,102 @@ def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lang = np.repeat(langs.indices.to_numpy(), np.diff(pieces.offsets.to_numpy()))[piece]
             found, codes, n = np.unique(lang * np.int64(len(coded.dictionary)) + word, return_inverse=True, return_counts=True)
             lang, word = np.divmod(found, max(len(coded.dictionary), 1))
-            groups = {"lang": langs.dictionary.take(pa.array(lang)), "word": coded.dictionary.take(pa.array(word))}
-            yield _rows(block, np.arange(len(piece)) + piece, codes, groups, n)
+            yield _place_row(_WORDS, block, len(n), np.arange(len(piece)) + piece, codes)
+            yield _table(
+                _WORDS, block=np.full(len(n), block), code=np.arange(len(n)), n=n,
+                lang=langs.dictionary.take(pa.array(lang)), word=coded.dictionary.take(pa.array(word)),
+            )
             block += 1
 
 
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From the frequent phrases of a block, those one word longer."""
+def _join_neighbours(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """From the frequent phrases of a block, those one word longer, dealt into buckets by what they are."""
     for batch in batches:
-        for row in batch.to_pylist():
-            places, codes = (np.frombuffer(row[name], dtype="<i4") for name in ("places", "codes"))
-            known = np.array(row["known"], dtype=np.int64)
-            numbers = np.array(row["numbers"], dtype=np.int64)
-            local = np.full(row["size"], -1, dtype=np.int64)
-            local[known] = np.arange(len(known))
+        for k in range(batch.num_rows):
+            row = {name: batch.column(name)[k] for name in batch.schema.names}
+            places, codes = (np.frombuffer(row[name].as_buffer(), dtype="<i4") for name in ("places", "codes"))
+            numbers = row["numbers"].values.to_numpy()
+            local = np.full(row["size"].as_py(), -1, dtype=np.int64)
+            local[row["known"].values.to_numpy()] = np.arange(len(numbers))
             phrase = local[codes]
             places, phrase = places[phrase >= 0], phrase[phrase >= 0]
             near = np.flatnonzero(places[1:] == places[:-1] + 1)
-            found, codes, n = np.unique(phrase[near] * len(known) + phrase[near + 1], return_inverse=True, return_counts=True)
-            head, tail = np.divmod(found, len(known))
-            yield _rows(row["block"], places[near], codes, {"head": pa.array(numbers[head]), "tail": pa.array(numbers[tail])}, n)
-
-
-def _frequent(blocks: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The groups that occur at least ``least`` times, with their count ``a`` and a number."""
-    groups = blocks.where("code >= 0").groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    return stored(groups.withColumn("number", F.monotonically_increasing_id()), "frequent-groups")
-
-
-def _longer(blocks: DataFrame, keys: list[str], groups: DataFrame) -> DataFrame:
+            found, codes, n = np.unique(phrase[near] * len(numbers) + phrase[near + 1], return_inverse=True, return_counts=True)
+            heads, tails = (numbers[x] for x in np.divmod(found, len(numbers)))
+            bucket = mix(heads.astype(np.uint64) * np.uint64(3) + tails.astype(np.uint64)) % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            rank = np.empty(len(order), dtype=np.int64)
+            rank[order] = np.arange(len(order))
+            block = row["block"].as_py()
+            yield _place_row(_PHRASES, block, len(n), places[near], rank[codes])
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
+            parts = [(b, i, order[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
+            yield _table(
+                _PHRASES, block=[block] * len(parts), bucket=[b for b, *_ in parts], first=[i for _, i, _ in parts],
+                heads=[heads[own].tobytes() for *_, own in parts], tails=[tails[own].tobytes() for *_, own in parts],
+                counts=[n[own].astype("<i4").tobytes() for *_, own in parts],
+            )
+
+
+_FREQUENT = "number bigint, head bigint, tail bigint, a bigint, block bigint, known array<int>, numbers array<bigint>"
+
+
+def _count(table: pa.Table, least: int) -> pa.Table:
+    """The frequent phrases of a bucket, and for each block which of its codes they are."""
+    heads, tails = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype="<i8") for c in ("heads", "tails"))
+    parts = [np.frombuffer(c, dtype="<i4") for c in table.column("counts").to_pylist()]
+    sizes = np.array([len(p) for p in parts])
+    order = np.lexsort((tails, heads))
+    heads, tails = heads[order], tails[order]
+    starts = np.flatnonzero(np.concatenate(([True], (heads[1:] != heads[:-1]) | (tails[1:] != tails[:-1]))))
+    total = np.add.reduceat(np.concatenate(parts)[order].astype(np.int64), starts)
+    often = total >= least
+    number = (table.column("bucket")[0].as_py() << 40) + np.cumsum(often) - 1
+    # Back to the order of the blocks: each entry's number, or -1.
+    entry = np.empty(len(order), dtype=np.int64)
+    entry[order] = np.repeat(np.where(often, number, -1), np.diff(np.append(starts, len(order))))
+    code = np.arange(len(entry)) + np.repeat(table.column("first").to_numpy() - (np.cumsum(sizes) - sizes), sizes)
+    held = entry >= 0
+    ends = np.concatenate(([0], np.cumsum(np.add.reduceat(held, np.cumsum(sizes) - sizes, dtype=np.int64)))).astype(np.int32)
+    groups, blocks = int(often.sum()), table.num_rows
+    chosen = starts[often]
+    nothing, none = pa.nulls(blocks, pa.int64()), pa.nulls(groups, pa.int64())
+    columns = [pa.concat_arrays([pa.array(values), nothing]) for values in (number[often], heads[chosen], tails[chosen], total[often])]
+    columns.append(pa.concat_arrays([none, table.column("block").combine_chunks()]))
+    for values in (pa.array(code[held], pa.int32()), pa.array(entry[held])):
+        lists = pa.ListArray.from_arrays(pa.array(ends), values)
+        columns.append(pa.concat_arrays([pa.nulls(groups, lists.type), lists]))
+    return pa.Table.from_arrays(columns, [field.split()[0] for field in _FREQUENT.split(", ")])
+
+
+def _frequent_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Words that occur at least ``least`` times, and for each block which of its codes they are."""
+    words = blocks.where("code IS NOT NULL")
+    groups = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    groups = stored(groups.withColumn("number", F.monotonically_increasing_id()), "frequent-words")
+    known = words.select("block", "code", "lang", "word").join(groups.select("number", "lang", "word"), ["lang", "word"])
+    known = known.groupBy("block").agg(F.collect_list(F.struct("code", "number")).alias("both"))
+    return groups, known.select("block", F.col("both.code").alias("known"), F.col("both.number").alias("numbers"))
+
+
+def _frequent_phrases(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """As ``_frequent_words``, for phrases known by their ``head`` and ``tail``."""
+    counted = blocks.where("bucket IS NOT NULL").select("block", "bucket", "first", "heads", "tails", "counts")
+
+    def count(table: pa.Table) -> pa.Table:
+        return _count(table, least)
+
+    found = stored(counted.groupBy("bucket").applyInArrow(count, _FREQUENT), "frequent-phrases")
+    known = found.where("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("known", "numbers")).alias("both"))
+    known = known.select("block", F.flatten("both.known").alias("known"), F.flatten("both.numbers").alias("numbers"))
+    return found.where("number IS NOT NULL").select("number", "head", "tail", "a"), known
+
+
+def _longer(blocks: DataFrame, known: DataFrame, buckets: int) -> DataFrame:
     """The blocks of phrases one word longer than those of ``blocks``, made of frequent ones only."""
-    known = blocks.where("code >= 0").select("block", "code", *keys).join(groups.select("number", *keys), keys)
-    known = known.groupBy("block").agg(F.collect_list(F.struct("code", "number")).alias("known"))
-    places = blocks.where("code = -1").select("block", "places", "codes", F.col("n").alias("size"))
-    joined = places.join(known, "block").select("block", "places", "codes", "size", F.col("known.code").alias("known"), F.col("known.number").alias("numbers"))
-    return stored(joined.mapInArrow(_join_neighbours, _PAIRS), "occurrences")
+    places = blocks.where("places IS NOT NULL").select("block", "size", "places", "codes")
+    joined = places.join(known.where(F.size("known") > 0), "block")
+    return stored(joined.mapInArrow(partial(_join_neighbours, buckets=buckets), _PHRASES), "occurrences")
 
 
 def _described(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -127,16 +192,17 @@ def mine_phrases(documents: DataFrame, longest: int = 4, least: int = 30, inside
     count each.
     """
     texts = documents.select(F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    blocks, keys = stored(texts.mapInArrow(_read_words, _WORDS), "occurrences"), ["lang", "word"]
-    words = stored(blocks.where("code >= 0").groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
-    groups = _frequent(blocks, keys, least)
+    blocks = stored(texts.mapInArrow(_read_words, _WORDS), "occurrences")
+    words = stored(blocks.where("code IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
+    buckets = max(LEAST_GROUPS, -(-(words.agg(F.sum("n")).first()[0] or 0) // GROUP))
+    groups, places = _frequent_words(blocks, least)
     known = groups.select(
         "number", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("a").alias("firsts"), F.array("a").alias("lasts")
     )
     found = []
     for _ in range(2, longest + 1):
-        blocks, keys = _longer(blocks, keys, groups), ["head", "tail"]
-        groups = _frequent(blocks, keys, least)
+        blocks = _longer(blocks, places, buckets)
+        groups, places = _frequent_phrases(blocks, least)
         known = stored(_described(groups, known), "phrases")
         # A phrase inside any longer one is also inside one that is a single word longer.
         around = groups.select(F.col("head").alias("number"), "a").unionAll(groups.select(F.col("tail").alias("number"), "a"))
