@@ -198,6 +198,21 @@ def language_scores_joined(
     return out[0].unionByName(out[1])
 
 
+def labeller(
+    stopwords: DataFrame, profile: str = "ascii", text_col: str = "text", name: str = "language", max_words: int = MAX_LEXICON_WORDS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that labels posts, such as the micro-batches of a stream.
+
+    The stopword table is looked at once: within ``max_words`` it travels as literals, else each
+    call joins the posts' tokens with it.
+    """
+    try:
+        lexicon = load_lexicon(stopwords, max_words)
+    except LexiconTooLarge:
+        return lambda posts: label_posts_joined(posts, stopwords, profile, text_col, name)
+    return lambda posts: label_posts(posts, lexicon, profile, text_col, name)
+
+
 def label_posts_auto(
     posts: DataFrame,
     stopwords: DataFrame,
@@ -207,11 +222,7 @@ def label_posts_auto(
     max_words: int = MAX_LEXICON_WORDS,
 ) -> DataFrame:
     """Label posts, with the lexicon as literals when it is within ``max_words``, else by a join."""
-    try:
-        lexicon = load_lexicon(stopwords, max_words)
-    except LexiconTooLarge:
-        return label_posts_joined(posts, stopwords, profile, text_col, name)
-    return posts.withColumn(name, language_label(F.col(text_col), lexicon, profile))
+    return labeller(stopwords, profile, text_col, name, max_words)(posts)
 
 
 def language_scores_auto(

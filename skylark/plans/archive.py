@@ -141,6 +141,12 @@ def staged_rows(hits: DataFrame) -> DataFrame:
 
 
 STAGED_COLUMNS = ["_id", "content", "date", "location", "username", "day", "hour"]
+STAGED_SCHEMA = "_id string, content string, date timestamp, location string, username string, day date, hour int"
+
+
+def read_staged_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The archive that ``archive_staged_hits`` fills."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(archive).select(*STAGED_COLUMNS)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -163,9 +169,8 @@ def archive_staged_hits(
     with the usable ids of ``hits`` only after the archive write has committed.
     """
     rows = rows_staged = staged_rows(hits)
-    schema = rows.select(*STAGED_COLUMNS).schema
     if _path_exists(spark, archive):
-        done = spark.read.schema(schema).parquet(archive).select("_id", "day", "hour")
+        done = read_staged_archive(spark, archive).select("_id", "day", "hour")
         # Dated rows join on the partition columns, so only the archive folders of the staged days
         # and hours are read (dynamic partition pruning); undated rows meet the NULL folder only.
         dated = rows.where(F.col("day").isNotNull()).join(done, ["_id", "day", "hour"], "left_anti")
@@ -177,18 +182,7 @@ def archive_staged_hits(
     if remove_staged is not None:
         # All of this run's hits are in the archive now, whether this run or an earlier one put them there.
         remove_staged(rows_staged.select("_id").distinct())
-    return spark.read.schema(schema).parquet(archive).select(*STAGED_COLUMNS)
-
-
-def staged_tweet_archive(
-    spark: SparkSession,
-    tables_dir: str,
-    archive: str | None = None,
-    remove_staged: Callable[[DataFrame], None] | None = None,
-) -> DataFrame:
-    """Move staged index hits into the day/hour archive, each tweet once; returns the archive."""
-    archive = archive or job_folder(spark, "staged_tweet_archive")
-    return archive_staged_hits(spark, _hits(spark, tables_dir), archive, remove_staged)
+    return read_staged_archive(spark, archive)
 
 
 # ---------------------------------------------------------------- SQL statements of the results
