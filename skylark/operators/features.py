@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from skylark.functions.porter import stem_token_arrays
 from skylark.functions.tokens import clean_tokens, remove_words
 from skylark.operators.language import MAX_LEXICON_WORDS, LexiconTooLarge, load_lexicon
+from skylark.operators.tweets import sequence_ids
 from skylark.operators.words import explode_present
+from skylark.session import saved
 
 # MLlib's default vocabulary size.
 DEFAULT_VOCAB_SIZE = 1 << 18
-# Vocabularies up to this many terms are broadcast to the document side of a join.
-BROADCAST_VOCAB_LIMIT = 2_000_000
 
 
 def _empty_terms() -> Column:
@@ -117,13 +117,13 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Terms with enough documents, ranked by ``term_count`` desc then ``term``, first ``vocab_size``.
 
-    Columns ``term, index, term_count, doc_freq``; ``index`` is the 0-based rank.
+    Columns ``term, index, term_count, doc_freq``; ``index`` is the 0-based rank.  The terms are
+    numbered where they lie, so no task gets all of them, and the result is saved.
     """
     threshold = min_df_threshold(min_df, n_documents)
-    ranking = [F.col("term_count").desc(), F.col("term").asc()]
-    top = statistics.where(F.col("doc_freq") >= F.lit(threshold)).orderBy(*ranking).limit(int(vocab_size))
-    index = F.row_number().over(Window.orderBy(*ranking)) - 1
-    return top.select("term", index.cast("int").alias("index"), "term_count", "doc_freq")
+    frequent = statistics.where(F.col("doc_freq") >= F.lit(threshold)).withColumn("_rarity", -F.col("term_count"))
+    ranked = sequence_ids(frequent, ["_rarity", "term"]).where(F.col("id") <= int(vocab_size))
+    return saved(ranked.select("term", (F.col("id") - 1).cast("int").alias("index"), "term_count", "doc_freq"), "vocabulary")
 
 
 def with_idf(vocabulary: DataFrame, n_documents: int) -> DataFrame:
@@ -132,15 +132,10 @@ def with_idf(vocabulary: DataFrame, n_documents: int) -> DataFrame:
     return vocabulary.withColumn("idf", idf)
 
 
-def _vocabulary_side(vocabulary: DataFrame, vocab_size: int) -> DataFrame:
-    return F.broadcast(vocabulary) if vocab_size <= BROADCAST_VOCAB_LIMIT else vocabulary
-
-
 def term_frequencies(
     documents: DataFrame,
     vocabulary: DataFrame,
     keep: list[str],
-    vocab_size: int = DEFAULT_VOCAB_SIZE,
     terms_col: str = "terms",
     vocabulary_columns: list[str] | None = None,
 ) -> DataFrame:
@@ -149,8 +144,8 @@ def term_frequencies(
     exploded = explode_present(documents, F.col(terms_col), "_t", keep).select(
         *keep, F.col("_t.term").alias("term"), F.col("_t.tf").alias("tf")
     )
-    side = _vocabulary_side(vocabulary.select("term", *vocabulary_columns), vocab_size)
-    return exploded.join(side, "term").select(*keep, "term", *vocabulary_columns, "tf")
+    # A saved vocabulary has a known size: Spark sends it to every task while it is small enough.
+    return exploded.join(vocabulary.select("term", *vocabulary_columns), "term").select(*keep, "term", *vocabulary_columns, "tf")
 
 
 def top_terms(weights: DataFrame, by: str, value: str, k: int = 10, term_col: str = "term") -> DataFrame:

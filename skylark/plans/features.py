@@ -15,7 +15,7 @@ from skylark.operators import features as feat
 from skylark.operators import language as lang
 from skylark.plans.archive import keep_content
 from skylark.plans.common import stopwords, table
-from skylark.session import checkpoint_root, job_folder
+from skylark.session import checkpoint_root, job_folder, saved
 
 DOC_KEYS = ["object_key", "username", "date"]
 
@@ -67,13 +67,13 @@ def term_frequencies(spark: SparkSession, tables_dir: str, vocab_size: int = fea
     """Per document and vocabulary term in it: the term's index and its count ``tf``."""
     docs = _fixed(documents(spark, tables_dir))
     vocab, _ = _fit(docs, vocab_size, 1.0)
-    return feat.term_frequencies(docs, vocab, DOC_KEYS, vocab_size).select(*DOC_KEYS, "term", "index", "tf")
+    return feat.term_frequencies(docs, vocab, DOC_KEYS).select(*DOC_KEYS, "term", "index", "tf")
 
 
 def _weighted(docs: DataFrame, vocab_size: int, keep: list[str]) -> tuple[DataFrame, DataFrame]:
     vocab, n_docs = _fit(docs, vocab_size, 1.0)
     weights = feat.with_idf(vocab, n_docs)
-    rows = feat.term_frequencies(docs, weights, keep, vocab_size, vocabulary_columns=["index", "idf"])
+    rows = feat.term_frequencies(docs, weights, keep, vocabulary_columns=["index", "idf"])
     return rows.withColumn("tfidf", F.col("tf") * F.col("idf")), weights
 
 
@@ -111,30 +111,26 @@ def tweet_archive_features(
 
 
 def tweet_topic_clusters(
-    spark: SparkSession, tables_dir: str, k: int = 8, vocab_size: int = 4096, seed: int = 11, max_iter: int = 20
+    spark: SparkSession, tables_dir: str, k: int = 8, places: int = 1 << 18, seed: int = 11, max_iter: int = 20
 ) -> DataFrame:
     """Cluster archived posts into ``k`` topics with k-means over their TF-IDF vectors.
 
-    The vocabulary is the ``vocab_size`` most frequent terms (ranked as in ``vocabulary``); MLlib
-    turns each post's tokens into a sparse count vector, weights it by IDF and L2-normalizes it, so
-    k-means groups posts by the direction of their term weights.  Returns one row per document:
+    Every term counts: terms are hashed to ``places`` of a vector, so no vocabulary has to be cut or
+    sent around.  The vectors are weighted by IDF and brought to length one, so k-means groups posts
+    by what they are about, not by how long they are.  Returns one row per document:
     ``object_key, username, date, topic``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
     rows = keep_content(table(spark, tables_dir, "archived_tweets"))
-    rows = feat.add_tokens(rows, stopwords(spark, tables_dir), "content")
-    docs = _fixed(rows.select(*DOC_KEYS, "tokens", feat.term_counts(F.col("tokens")).alias("terms")))
-    vocab = feat.fit_vocabulary(feat.term_statistics(docs), vocab_size, 1.0)
-    terms = [r["term"] for r in vocab.orderBy("index").select("term").collect()]
-    if not terms:
+    docs = saved(feat.add_tokens(rows, stopwords(spark, tables_dir), "content").select(*DOC_KEYS, "tokens"), "tokens")
+    if docs.isEmpty():
         return docs.select(*DOC_KEYS, F.lit(None).cast("int").alias("topic"))
-    counts = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="tf")
     pipeline = Pipeline(
         stages=[
-            counts,
+            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=places),
             IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="topic"),

@@ -38,7 +38,7 @@ from skylark.plans.common import (
     table,
     utc_day_sql,
 )
-from skylark.session import job_folder
+from skylark.session import job_folder, saved
 from skylark.sources.connectors import with_connector
 
 # Keywords tracked by default, as the tests of keyword jobs use them.
@@ -347,7 +347,7 @@ def keyword_tweets(
     tweet_time, value``.
     """
     matched = keep_keyword_posts(statuses, keywords, keep=["status_id", "created_at", "user"])
-    flat = flatten_statuses(matched, keep=["status_id", "created_at"])
+    flat = saved(flatten_statuses(matched, keep=["status_id", "created_at"]), "keyword-tweets")
     required = F.col("name").isNotNull() & F.col("screename").isNotNull()
     rejects = flat.where(~required).withColumn(
         "reason", F.when(F.col("name").isNull(), F.lit("missing_name")).otherwise(F.lit("missing_screename"))
@@ -364,10 +364,15 @@ def keyword_tweets(
     return tweets, rejects
 
 
+def topic_records(tweets: DataFrame) -> DataFrame:
+    """The tweets as keyless records for a topic."""
+    return tweets.select(F.lit(None).cast("binary").alias("key"), "value")
+
+
 def publish_to_topic(tweets: DataFrame, bootstrap_servers: str, topic: str = "kafka-tweets") -> None:
-    """Write ``value`` to the topic as keyless records (needs the Spark Kafka package)."""
+    """Write the records of ``tweets`` to the topic (needs the Spark Kafka package)."""
     writer = (
-        tweets.select(F.col("value"))
+        topic_records(tweets)
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
@@ -385,16 +390,21 @@ def keyword_tweet_publish(
     schema_id: int = 1,
     bootstrap_servers: str | None = None,
     topic: str = "kafka-tweets",
+    folder: str | None = None,
 ) -> DataFrame:
-    """Track keywords, flatten, number and frame the tweets; publish them when a broker is given.
+    """Track keywords, flatten, number and frame the tweets, and publish them.
 
-    Rejected rows (missing name or screen name) are written under the job folder.
+    Records go to the topic of a broker if one is given, else to ``<folder>/<topic>`` as Parquet, where
+    a loader can pick them up.  Rows without name or screen name go to ``<folder>/rejects``.
     """
+    folder = folder or job_folder(spark, "keyword_tweet_publish")
     tweets, rejects = keyword_tweets(_statuses(spark, tables_dir), keywords, schema_id)
-    folder = job_folder(spark, "keyword_tweet_publish")
     rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
+    tweets = saved(tweets, "framed-tweets")
     if bootstrap_servers:
         publish_to_topic(tweets, bootstrap_servers, topic)
+    else:
+        topic_records(tweets).write.mode("overwrite").parquet(f"{folder}/{topic}")
     return tweets
 
 

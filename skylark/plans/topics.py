@@ -9,6 +9,7 @@ from skylark.functions.splitting import split_on_whitespace
 from skylark.operators import topics as tp
 from skylark.operators.words import explode_present
 from skylark.plans.common import table
+from skylark.session import job_folder, saved
 from skylark.sources import topics as src
 
 
@@ -16,9 +17,16 @@ def _tweet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "tweet_records")
 
 
-def stream_topic_tweets(spark: SparkSession, tables_dir: str, schema_id: int = 1) -> DataFrame:
-    """Bounded decode of the tweet topic: ``partition, offset`` and the six tweet fields."""
-    return tp.decoded_tweets(tp.decode_tweet_records(_tweet_records(spark, tables_dir), schema_id))
+def stream_topic_tweets(
+    spark: SparkSession, tables_dir: str, schema_id: int = 1, rejects: str | None = None
+) -> DataFrame:
+    """Bounded decode of the tweet topic: ``partition, offset`` and the six tweet fields.
+
+    Records that do not decode are written to the folder ``rejects`` with their reason.
+    """
+    records = saved(tp.decode_tweet_records(_tweet_records(spark, tables_dir), schema_id), "decoded-tweets")
+    tp.payload_rejects(records).write.mode("overwrite").parquet(rejects or job_folder(spark, "tweet-rejects"))
+    return tp.decoded_tweets(records)
 
 
 def tweet_payload_rejects(spark: SparkSession, tables_dir: str, schema_id: int = 1) -> DataFrame:
@@ -28,7 +36,7 @@ def tweet_payload_rejects(spark: SparkSession, tables_dir: str, schema_id: int =
 
 def dedupe_tweet_records(spark: SparkSession, tables_dir: str, schema_id: int = 1) -> DataFrame:
     """Decoded tweets collapsed over producer retries, with their number of copies."""
-    return tp.dedupe_tweets(stream_topic_tweets(spark, tables_dir, schema_id))
+    return tp.dedupe_tweets(tp.decoded_tweets(tp.decode_tweet_records(_tweet_records(spark, tables_dir), schema_id)))
 
 
 def partition_offset_ranges(spark: SparkSession, tables_dir: str, schema_id: int = 1) -> DataFrame:
@@ -73,16 +81,14 @@ def message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_words(spark: SparkSession, tables_dir: str, min_share: float = 0.0075) -> DataFrame:
     """Words of the plain-text topic whose share of all word occurrences is at least ``min_share``.
 
-    Counts come from one partially aggregated ``groupBy(word)``; the total number of occurrences is
-    a single number fetched first.  With the default threshold every word with a share of 1% or more
+    Counts come from one partially aggregated ``groupBy(word)`` and are saved; the total number of
+    occurrences is their sum.  With the default threshold every word with a share of 1% or more
     is reported and no word under 0.5% is; reported shares are exact.
     """
     text = src.message_text(table(spark, tables_dir, "text_records"))
     words = explode_present(text, split_on_whitespace(F.col("value")), "word").where(F.col("word") != "")
-    total = words.count()
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    if total == 0:
-        return counts.select("word", F.lit(None).cast("double").alias("share")).where(F.lit(False))
+    counts = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 1  # without words there are no counts to divide
     return counts.select("word", (F.col("n") / F.lit(float(total))).alias("share")).where(
         F.col("share") >= F.lit(min_share)
     )

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution for shuffle sizing and skew.
 RECOMMENDED_CONF = {
@@ -56,6 +56,25 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return _join(root, "skylark-jobs", job, uuid.uuid4().hex)
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written to a new job folder and read back, so that it is computed once.
+
+    Spark knows the size of what it reads back, and recovery does not repeat the steps behind it.
+    Their shuffle files are of no more use, so they are deleted as soon as the result is written.
+    """
+    spark, path = frame.sparkSession, job_folder(frame.sparkSession, job)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])

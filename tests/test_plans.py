@@ -36,6 +36,11 @@ def test_vocabulary_join_is_broadcast(spark, small_tables):
         assert bad not in plan
 
 
+def test_vocabulary_is_not_ranked_in_one_task(spark, small_tables):
+    plan = formatted(features.vocabulary(spark, small_tables))
+    assert "TakeOrdered" not in plan and "Window" not in plan and "Scan parquet" in plan
+
+
 def test_no_cross_products_anywhere(spark, small_tables):
     jobs = [
         posts.language_share_by_day, posts.detector_disagreement, posts.keyword_mentions_by_hour,

@@ -71,6 +71,17 @@ def test_keyword_publish_rejects_and_numbers(spark, tmp_path):
     assert [r["reason"] for r in rejects.collect()] == ["missing_name"]
 
 
+def test_published_records_are_keyless_and_decode_to_the_tweets(spark, small_tables, tmp_path):
+    from skylark.operators.topics import DECODED_COLUMNS, decode_tweet_records
+
+    tweets = posts.keyword_tweet_publish(spark, small_tables, folder=str(tmp_path))
+    records = spark.read.parquet(str(tmp_path / "kafka-tweets"))
+    assert records.where("key IS NOT NULL").count() == 0
+    decoded = decode_tweet_records(records, keep=["value"]).where("reason IS NULL").select(*DECODED_COLUMNS)
+    assert sorted(map(str, decoded.collect())) == sorted(map(str, tweets.select(*DECODED_COLUMNS).collect()))
+    assert tweets.count() > 0
+
+
 def test_approx_distinct_words_within_bound(spark, mid_tables):
     approx = {r["day"]: r["distinct_words"] for r in posts.approx_distinct_words_by_day(spark, mid_tables).collect()}
     statuses = spark.read.parquet(f"{mid_tables}/statuses.parquet")
