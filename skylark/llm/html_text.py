@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A tag ends at the next > outside of quoted values, or with the page, so nothing is read twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<([/!?]?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|[=\"'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*([a-z]+)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _UNQUOTED_SLASH = re.compile(r"=\s*[^\s\"'>]*/$")
 _BLANK = re.compile(r"[ \t\n\r\f]*")
@@ -28,6 +30,8 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 HIDDEN = frozenset("head script style template noscript title iframe noembed noframes datalist object audio video canvas".split())
 # Drawings and formulas: their parts that are not shown, those that hold HTML, and HTML tags that end them.
 DRAWN = frozenset(("svg", "math"))
+# Fields of forms whose value is not on the page as text.
+SILENT_FIELDS = frozenset("hidden password checkbox radio file image range color".split())
 HIDDEN_DRAWN = frozenset(
     "title desc metadata defs symbol clippath mask marker pattern script style annotation annotation-xml mphantom".split()
 )
@@ -63,6 +67,8 @@ TABLE_PARTS = {
     **dict.fromkeys(CELLS, (SECTIONS, {"tr"})),
 }
 TABLE_FRAME = SECTIONS | {"table", "tr"}
+# Browsers do not let a cell cover more columns.
+MAX_SPAN = 1000
 # Deeper elements are read as part of the deepest one, as browsers do.
 MAX_DEPTH = 150
 
@@ -88,11 +94,23 @@ class Node:
             return False
         return (
             self.attribute("hidden") is not None
-            or bool(_HIDDEN_STYLE.search(self.attribute("style") or ""))
-            or self.drawn and (self.attribute("display") == "none" or self.attribute("visibility") in ("hidden", "collapse"))
-            or self.tag == "input" and (self.attribute("type") or "").lower() == "hidden"
+            or bool(_NO_DISPLAY.search(self.attribute("style") or ""))
+            or self.drawn and self.attribute("display") == "none"
+            or self.tag == "input" and (self.attribute("type") or "").lower() in SILENT_FIELDS
         )
 
+    def visible(self, inherited: bool) -> bool:
+        """Whether the element's own text shows; unlike ``hidden``, parts of it may differ."""
+        if "visibility" not in self.attributes.lower():
+            return inherited
+        said = _VISIBILITY.search(self.attribute("style") or "")
+        said = said[1] if said else self.drawn and self.attribute("visibility")
+        return inherited if not said or said.lower() == "inherit" else said.lower() == "visible"
+
+    def number(self, name: str, least: int = 0) -> int | None:
+        value = (self.attribute(name) or "").strip()
+        return max(int(value[:9]), least) if value.isascii() and value.isdigit() else None
+
 
 def build_tree(html: str) -> Node:
     """The elements of a page; unclosed and misplaced tags are mended."""
@@ -104,7 +122,7 @@ def build_tree(html: str) -> Node:
             _add_text(stack, html[at : match.start()])
         at = match.end()
         mark, name, attributes = match.group(1), match.group(2), match.group(3)
-        if not name or mark in ("!", "?"):
+        if not name:
             if drawings and html.startswith("<![CDATA[", match.start()) and _drawing(stack):
                 start = match.start() + len("<![CDATA[")
                 end = html.find("]]>", start)
@@ -235,8 +253,23 @@ class _Page:
         return self.lines
 
 
+def _drop_invisible(node: Node, shown: bool = True) -> None:
+    """Take out the text that has no visibility, and leave the visible parts inside."""
+    kept = []
+    for child in node.children:
+        if isinstance(child, str):
+            if shown:
+                kept.append(child)
+            continue
+        own = child.visible(shown)
+        _drop_invisible(child, own)
+        if own or child.tag not in VOID:
+            kept.append(child)
+    node.children = kept
+
+
 def _render(node: Node, page: _Page) -> None:
-    number = 0
+    number = (node.number("start") or 1) - 1 if node.tag == "ol" else 0
     for child in node.children:
         if isinstance(child, str):
             page.text(unescape(child))
@@ -263,8 +296,8 @@ def _render(node: Node, page: _Page) -> None:
         elif tag == "input":
             page.text(" " + (child.attribute("value") or "") + " ")
         elif tag == "li":
-            start = child.attribute("value")
-            number = int(start) if start and start.isascii() and start.isdigit() else number + 1
+            start = child.number("value")
+            number = number + 1 if start is None else start
             _item(child, page, f"{number}. " if node.tag == "ol" else "- ")
         elif tag == "table":
             page.break_line(True)
@@ -272,7 +305,7 @@ def _render(node: Node, page: _Page) -> None:
             page.break_line(True)
         elif tag == "pre":
             page.break_line(True)
-            for line in "".join(_strings(child)).strip("\n").split("\n"):
+            for line in _EDGES.sub("\n", "".join(_strings(child)).strip("\n" + _EDGE)).split("\n"):
                 page.add_line(line)
             page.break_line(True)
         elif tag == "textarea":
@@ -286,6 +319,11 @@ def _render(node: Node, page: _Page) -> None:
             _render(child, page)
 
 
+# Stands for the line break that a block inside preformatted text needs, unless there is one already.
+_EDGE = "\ufdd0"
+_EDGES = re.compile(f"\n?{_EDGE}+\n?")
+
+
 def _strings(node: Node) -> Iterator[str]:
     for child in node.children:
         if isinstance(child, str):
@@ -293,7 +331,12 @@ def _strings(node: Node) -> Iterator[str]:
         elif not child.hidden():
             if child.tag == "br":
                 yield "\n"
+            block = child.tag in BLOCKS
+            if block:
+                yield _EDGE
             yield from _strings(child)
+            if block:
+                yield _EDGE
 
 
 def _lines(node: Node) -> list[str]:
@@ -327,31 +370,54 @@ def _table(table: Node, page: _Page) -> None:
     found = list(_rows(table, outside))
     _render(outside, page)
     page.break_line()
-    rows = []
+    rows: list[list[tuple[list[str], int]]] = []  # each cell's lines and the columns it covers
+    below: dict[int, int] = {}  # columns that a cell of a row above covers, and for how many rows
     for row in found:
         loose = Node("div")
         loose.children = [c for c in row.children if isinstance(c, str) or c.tag not in CELLS]
-        cells = [_lines(c) for c in row.children if isinstance(c, Node) and c.tag in CELLS and not c.hidden()]
+        cells: list[tuple[list[str], int]] = []
+        column, reaching = 0, {}
+        for cell in (c for c in row.children if isinstance(c, Node) and c.tag in CELLS and not c.hidden()):
+            while below.get(column):
+                cells.append(([], 1))
+                column += 1
+            width = min(cell.number("colspan", 1) or 1, MAX_SPAN)
+            cells.append((_lines(cell), width))
+            reaching |= dict.fromkeys(range(column, column + width), (cell.number("rowspan", 1) or 1) - 1)
+            column += width
         if stray := _lines(loose):
-            cells.append(stray)
+            cells.append((stray, 1))
+        below = {c: n for c, n in ({c: n - 1 for c, n in below.items()} | reaching).items() if n > 0}
         rows.append(cells)
     widths: list[int] = []
     for cells in rows:
-        widths += [0] * (len(cells) - len(widths))
-        for k, cell in enumerate(cells):
-            widths[k] = max([widths[k], *map(len, cell)])
+        column = 0
+        for lines, width in cells:
+            widths += [0] * (column + width - len(widths))
+            if width == 1:
+                widths[column] = max([widths[column], *map(len, lines)])
+            column += width
     # One very wide cell would fill the other rows with spaces.
     widths = [min(w, 60) for w in widths]
     for cells in rows:
-        for k in range(max(map(len, cells), default=0)):
-            line = "  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(cells, widths, strict=False))
+        for k in range(max((len(lines) for lines, _ in cells), default=0)):
+            column, parts = 0, []
+            for lines, width in cells:
+                parts.append((lines[k] if k < len(lines) else "").ljust(sum(widths[column : column + width]) + 2 * (width - 1)))
+                column += width
+            line = "  ".join(parts)
             if line.strip():
                 page.add_line(line)
 
 
 def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for null or empty pages."""
-    return "\n".join(_lines(build_tree(html))) if html else ""
+    if not html:
+        return ""
+    page = build_tree(html)
+    if "visibility" in html.lower():
+        _drop_invisible(page)
+    return "\n".join(_lines(page))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

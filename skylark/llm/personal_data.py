@@ -25,7 +25,8 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Matches begin where a run of digits does: a search from each digit would reread long runs.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
@@ -36,7 +37,7 @@ _LOOSE = (
     ("secret", re.compile(r"\b[A-Z]{4}[A-Z0-9]{16}\b")),
 )
 _ASSIGNED = re.compile(r"(?i:password|passwd|token|secret|api_?key)\s*[=:]\s*(\"[^\"\n]{8,}\"|[^\s\"]{8,})")
-_SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]+)+")
+_SPELLED = re.compile(r"[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]+)+")
 
 # Endings, prefixes and words that speak for a kind.
 _KNOWN = {
@@ -102,8 +103,15 @@ def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _ASSIGNED.finditer(text):
             yield "secret", *m.span()
     if "at]" in text or "at)" in text:
+        done = 0
         for m in _SPELLED.finditer(text):
-            yield "email", *m.span()
+            # As with ``@``, the name is read backwards from the sign.
+            last = start = m.start() - (text[m.start() - 1 : m.start()] == " ")
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+            if start < last:
+                done = m.end()
+                yield "email", start, done
 
 
 def _votes(text: str, kind: str, start: int, end: int) -> str:
@@ -128,10 +136,12 @@ def propose_spans(text: str) -> list[Span]:
     """
     certain = certain_spans(text)
     spans = [Span(*s, True, _votes(text, *s)) for s in certain]
-    taken = [(a, b) for _, a, b in certain]
+    reach, after = 0, 0  # how far the spans reach that begin no later, and the first one that does
     for kind, start, end in sorted(set(_loose_spans(text)), key=lambda s: (s[1], -s[2])):
-        if not any(a <= start and end <= b for a, b in taken):
-            taken.append((start, end))
+        while after < len(certain) and certain[after][1] <= start:
+            reach, after = max(reach, certain[after][2]), after + 1
+        if end > reach:
+            reach = end
             spans.append(Span(kind, start, end, False, _votes(text, kind, start, end)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
@@ -255,4 +265,5 @@ def span_digests(documents: DataFrame) -> DataFrame:
     kinds = F.transform("_certain", lambda s: s["kind"])
     # Removing a kind from the list of kinds shortens it by the number of its spans.
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS[:4]]
-    return found.select("doc_id", *counts, F.sha2(_listed("_certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+    total = F.size("spans").cast("bigint").alias("n_spans")
+    return found.select("doc_id", *counts, F.sha2(_listed("_certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"), total)

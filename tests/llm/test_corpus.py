@@ -6,7 +6,9 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -317,6 +319,14 @@ def test_mixed_documents_are_in_mix_order(spark):
         ("<div><svg width='5'/>after <svg><style/><path d='M0'/><text><![CDATA[1 > 0 &amp;]]></text></svg></div>", "after\n1 > 0 &amp;"),
         ("so <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></semantics></math> holds", "so x=1 holds"),
         ("<svg><svg><defs><p>open<svg><foreignObject><div>in<p>side</div></foreignObject></svg>", "open\n\nin\n\nside"),
+        ("<ol start=5><li>a<li>b</ol>", "5. a\n6. b"),
+        ("<input type=checkbox value=no><input type=password value=no><input value=yes>", "yes"),
+        ("<pre><div>a</div><div>b</div>c\n<p>d</p>\n\ne</pre>", "a\nb\nc\nd\n\ne"),
+        ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b><img alt=no></div>", "yes"),
+        ("a<b title=\"x>y</b> z", "ay z"),
+        ("<a title='1 > 0'>a</a> <p class=\"it's\">b", "a\n\nb"),
+        ("<table><tr><td colspan=2>wide one<td>x<tr><td>a<td>b<td>c</table>", "wide one  x\na  b  c"),
+        ("<table><tr><td rowspan=2>ab<td>1<tr><td>2<tr><td>c<td>3</table>", "ab  1\n    2\nc   3"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<ul><li>" * 3000 + "end", None),
     ],
@@ -329,3 +339,23 @@ def test_visible_text(html, text):
 def test_page_texts_keep_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (None, None, "old")], "page_id int, html string, text string")
     assert html_text.page_texts(pages).collect() == [(1, "a"), (None, "")]
+
+
+def test_long_unbroken_texts_take_linear_time():
+    start = time.perf_counter()
+    for text in ("1" * 10**6, "a" * 10**6 + " (that) (at) b.c", "1." * 500_000, "(at)" * 250_000, "555 555 5555 " * 80_000, "a@" * 500_000):
+        personal_data.propose_spans(text)
+    for html in ("<a " * 350_000, "<!" * 500_000, "</" * 500_000, "<a b='" * 170_000, '<a b="' * 170_001, "<" * 10**6):
+        html_text.visible_text(html)
+    assert time.perf_counter() - start < 60
+
+
+def test_spans_match_plain_patterns_on_random_texts():
+    draw = random.Random(8)
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    spelled = re.compile(r"[A-Za-z0-9._%+-]+ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]+)+")
+    for _ in range(3000):
+        text = "".join(draw.choice(["1", "25", ".", ".", " ", "a", "_", "(at)", "[at] ", " (dot) ", "b.c"]) for _ in range(draw.randrange(30)))
+        assert [m.span() for m in personal_data._IP.finditer(text)] == [m.span() for m in address.finditer(text)]
+        found = [(a, b) for kind, a, b in personal_data._loose_spans(text) if kind == "email"]
+        assert found == [m.span() for m in spelled.finditer(text)], text
