@@ -10,25 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylark.session import job_folder
-
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written to the shared job folder and read back, so that it is computed once.
-
-    The shuffle files behind it are of no more use then.  Long chains of steps would fill the disks
-    with them, so Spark is told to delete them as soon as the step is written.
-    """
-    spark, path = frame.sparkSession, job_folder(frame.sparkSession, job)
-    before = spark.conf.get(_DROP_SHUFFLES, None)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(path)
+from skylark.session import saved as stored
 
 
 def _state(links: DataFrame) -> tuple:

@@ -43,6 +43,8 @@ class TierPacker:
     """
 
     def __init__(self, tiers: tuple[int, ...] = TIERS, step_tokens: int = STEP_TOKENS, pool: int = POOL_PIECES):
+        if step_tokens < max(tiers):
+            raise ValueError("a step must hold a sequence of the largest tier")
         self.tiers, self.context, self.step_tokens, self.pool = sorted(tiers), max(tiers), step_tokens, pool
         self.rest: list[tuple[int, int, int]] = []  # (length, document, start) in order
         self.rows: list[tuple] = []
@@ -161,6 +163,7 @@ def _pack_batches(
                 packer.add(number, len(own) // 4)
                 number += 1
             yield from pieces()
+    coder.forget()
     packer.finish()
     yield from pieces()
 

@@ -14,6 +14,12 @@ and equal hashes of segments find every similar pair (pigeonhole principle).
 
 Candidates are verified on the sets themselves.  Every set is first compared with a few partners,
 which joins large groups of copies; then with all that are still in another component.
+
+A segment that very many sets share, such as a passage that they quote, would bring dissimilar texts
+together in numbers that grow with the square of the group.  There comparing all costs more than a
+finer index: each set of the group is described by what it has more or less than the group's
+best-connected set.  Two sets differ exactly as much as these changes do, so similar ones either are
+both similar to that set or share some of their rarest changes.
 """
 
 from __future__ import annotations
@@ -40,7 +46,11 @@ FLUSH = 1_000_000
 GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
-PARTNERS = 8
+PARTNERS = 6
+# Sets that share a segment and are all compared; larger groups go through the finer index.
+SMALL_GROUP = 16
+# Changes are counted in this many hashed classes.
+FINE_CLASSES = 1 << 20
 # Least number of parts of the universe by which sets are counted to rule out pairs.
 LEAST_PARTS = 256
 # Sets to compare whose ids are sent to every task (16 MB of numbers).
@@ -273,6 +283,71 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class of changes occurs."""
+    total = np.zeros(FINE_CLASSES, dtype=np.int64)
+    for batch in batches:
+        for own in batch.column("shingles"):
+            np.add.at(total, np.frombuffer(own.as_buffer(), dtype=np.uint64) & np.uint64(FINE_CLASSES - 1), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["class", "n"])
+
+
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In what each set differs from its pivot; changes against other pivots get other numbers."""
+    for batch in batches:
+        found = []
+        for pivot, own, base in zip(batch.column("pivot").to_pylist(), batch.column("shingles"), batch.column("base"), strict=True):
+            own, base = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (own, base))
+            found.append(mix(np.setxor1d(own, base, assume_unique=True) + np.uint64(pivot % (1 << 64))).tobytes())
+        kept = ["node", "component", "size"]
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(found, pa.binary())], [*kept, "shingles"])
+
+
+_CHANGES = "node bigint, component bigint, size bigint"
+_RARE = f"{_CHANGES}, change bigint, place int, changes int"
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest changes of each set in order, one more than a similar set may lack."""
+    for batch in batches:
+        sizes, taken, rare = [], [], [np.zeros(0, dtype=np.uint64)]
+        for size, raw in zip(batch.column("size").to_pylist(), batch.column("shingles"), strict=True):
+            own = np.frombuffer(raw.as_buffer(), dtype=np.uint64)
+            rare.append(own[np.lexsort((own, counts[own & np.uint64(FINE_CLASSES - 1)]))[: (size + 4 * size // 3) // 7 + 1]])
+            sizes.append(len(own))
+            taken.append(len(rare[-1]))
+        rows = np.repeat(np.arange(len(taken)), taken)
+        place = np.arange(len(rows)) - np.repeat(np.cumsum(taken) - taken, taken)
+        columns = [batch.column(c).take(pa.array(rows)) for c in ("node", "component", "size")]
+        columns += [pa.array(np.concatenate(rare).view(np.int64)), pa.array(place, pa.int32()), pa.array(np.array(sizes)[rows], pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in _RARE.split(", ")])
+
+
+def _finer_pairs(dense: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar among ``dense(hash, node, component, size, _n)``."""
+    met = dense.groupBy("node").agg(F.sum("_n").alias("_met"))
+    pivots = dense.join(met, "node").groupBy("hash").agg(F.max_by("node", F.struct("_met", "node")).alias("pivot"))
+    members = stored(dense.join(pivots, "hash").select("pivot", "node", "component", "size").distinct(), "dense-groups")
+    sets = stored(_read_nodes(nodes.join(members.select("node").distinct(), "node"), texts), "dense-sets")
+    base = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("base"))
+    changed = stored(members.join(sets, "node").join(base, "pivot").mapInArrow(_changes, f"{_CHANGES}, shingles binary"), "changes")
+    found = changed.mapInArrow(_count_shingles, "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(FINE_CLASSES, dtype=np.int64)
+    counts[found.column("class").to_numpy()] = found.column("n").to_numpy()
+    rare = stored(changed.mapInArrow(partial(_rarest, counts=counts), _RARE), "rare-changes")
+    left, right = rare.alias("l"), rare.alias("r")
+    fits = (F.col("l.size") * 4 >= F.col("r.size") * 3) & (F.col("r.size") * 4 >= F.col("l.size") * 3)
+    # So many changes must be common; the first common one then has at least as many behind it in both.
+    common = F.expr("greatest(1, (l.changes + r.changes - (l.size + r.size) div 7 + 1) div 2)")
+    first = (F.col("l.place") + common <= F.col("l.changes")) & (F.col("r.place") + common <= F.col("r.changes"))
+    apart = (F.col("l.component") != F.col("r.component")) & (F.col("l.node") < F.col("r.node"))
+    pairs = left.join(right, F.col("l.change") == F.col("r.change")).where(apart & fits & first)
+    return pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).unionAll(
+        members.where("pivot <> node").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
+    )
+
+
 def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
     """``pairs(a, b)`` with columns of both sets, ending in ``_a`` and ``_b``."""
     for side in ("a", "b"):
@@ -280,24 +355,34 @@ def _with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFra
     return pairs
 
 
+def _read_nodes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of the sets ``wanted(node, doc_id)``, read from the texts again."""
+    wanted = stored(wanted.select("node", "doc_id"), "compared-sets")
+    # A short list goes to every task; beyond that size the texts are dealt out by id instead.
+    short = wanted.count() <= SHORT_LIST
+    read = texts.join(F.broadcast(wanted) if short else wanted, "doc_id").select("node", "text")
+    return read.mapInArrow(_read_sets, "node bigint, shingles binary")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs that are similar; most others are ruled out by counts before texts are read."""
     possible = stored(_with_both(pairs, nodes, ["size", "parts"]).mapInArrow(_possible, "a bigint, b bigint"), "possible-pairs")
     wanted = possible.select(F.col("a").alias("node")).unionAll(possible.select(F.col("b").alias("node"))).distinct()
-    wanted = stored(nodes.join(wanted, "node").select("node", "doc_id"), "compared-sets")
-    # A short list goes to every task; beyond that size the texts are dealt out by id instead.
-    short = wanted.count() <= SHORT_LIST
-    read = texts.join(F.broadcast(wanted) if short else wanted, "doc_id").select("node", "text")
-    sets = stored(read.mapInArrow(_read_sets, "node bigint, shingles binary"), "sets")
+    sets = stored(_read_nodes(nodes.join(wanted, "node"), texts), "sets")
     return _with_both(possible, sets, ["shingles"]).mapInArrow(_similar, "a bigint, b bigint")
 
 
 def _partners(shared: DataFrame) -> DataFrame:
     """Up to ``PARTNERS`` pairs ``(a, b)`` for each set, with sets that it meets in many segments.
 
-    Every segment offers the first of its sets in ``PARTNERS`` random orders.
+    Every segment offers the set that meets the most others in all its segments, which in a group of
+    near-copies is the one with the fewest changes, and the first of its sets in some random orders.
     """
-    drawn = [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(PARTNERS)]
+    sizes = shared.groupBy("hash").agg(F.count("*").alias("_n"))
+    met = shared.join(sizes, "hash").groupBy("node").agg(F.sum("_n").alias("_met"))
+    shared = shared.join(met, "node")
+    drawn = [F.max_by("node", F.struct("_met", "node"))]
+    drawn += [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(1, PARTNERS)]
     offers = shared.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("offers"))
     met = shared.join(offers, "hash").select(F.col("node").alias("b"), F.explode("offers").alias("a")).where("a <> b")
     often = met.groupBy("b", "a").count()
@@ -318,19 +403,22 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     nodes = nodes.groupBy(F.col("set_key").alias("node")).agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parts").alias("parts")
     )
-    nodes = stored(nodes, "nodes")
+    # A text is read again by its id; sets that no row with an id has are linked with equal ones only.
+    nodes = stored(nodes.where("doc_id IS NOT NULL"), "nodes")
 
     links = stored(_verified(_partners(shared), nodes, texts), "links")
     found = connected_components(links)
     # What is left: sets that share a segment and are in different components yet.
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(nodes.select("node", "size"), "node")
     placed = stored(placed, "placed-segments")
-    spread = placed.groupBy("hash").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    open_sets = placed.join(spread.select("hash"), "hash", "left_semi")
-    left, right = open_sets.alias("l"), open_sets.alias("r")
+    spread = placed.groupBy("hash").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("_n"))
+    open_sets = stored(placed.join(spread.where("least <> most").select("hash", "_n"), "hash"), "open-sets")
+    left, right = (open_sets.where(F.col("_n") <= SMALL_GROUP).alias(side) for side in ("l", "r"))
     fits = (F.col("l.size") * 4 >= F.col("r.size") * 3) & (F.col("r.size") * 4 >= F.col("l.size") * 3)
     pairs = left.join(right, F.col("l.hash") == F.col("r.hash")).where((F.col("l.component") < F.col("r.component")) & fits)
-    pairs = stored(pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), "open-pairs")
+    pairs = pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+    dense = open_sets.where(F.col("_n") > SMALL_GROUP)
+    pairs = stored(pairs.unionAll(_finer_pairs(dense, texts, nodes)).distinct(), "open-pairs")
     return connected_components(links.unionAll(_verified(pairs, nodes, texts)))
 
 

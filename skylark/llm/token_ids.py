@@ -73,6 +73,11 @@ class WordEncoder:
         )
         self._letters = _byte_letters() if self._by_word else {}
 
+    def forget(self) -> None:
+        """Give back the memory of the words; an idle worker would keep it from other stages."""
+        self._words = {}
+        pa.default_memory_pool().release_unused()
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in encoded]

@@ -167,6 +167,14 @@ def test_near_copies(spark, mid_tables, odd_documents, no_documents):
         own = words(long)
         own[2 : 2 + 15 * k : 15] = [f"new{k}"] * len(own[2 : 2 + 15 * k : 15])
         texts[10**6 + k] = " ".join(own)
+    # A large group around one text, much of it just below the limit, and texts that share a long passage only.
+    draw = random.Random(9)
+    for k in range(150):
+        own = words(long)[:150]
+        for at in draw.sample(range(150), draw.randrange(2, 8)):
+            own[at] = f"put{k}x{at}"
+        texts[2 * 10**6 + k] = " ".join(own)
+        texts[3 * 10**6 + k] = " ".join(words(long)[160:220] + [f"own{k}x{n}" for n in range(draw.randrange(8, 40))])
     sets = {d: shingles(t) for d, t in texts.items()}
     parent = {d: d for d in texts}
 
