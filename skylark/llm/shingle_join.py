@@ -46,7 +46,7 @@ FLUSH = 1_000_000
 GROUP = 1_000_000
 LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
-PARTNERS = 6
+PARTNERS = 5
 # Sets that share a segment and are all compared; larger groups go through the finer index.
 SMALL_GROUP = 16
 # Changes are counted in this many hashed classes.
@@ -375,12 +375,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
 def _partners(shared: DataFrame) -> DataFrame:
     """Up to ``PARTNERS`` pairs ``(a, b)`` for each set, with sets that it meets in many segments.
 
-    Every segment offers the set that meets the most others in all its segments, which in a group of
+    Every segment offers the set that meets others in the most segments, which in a group of
     near-copies is the one with the fewest changes, and the first of its sets in some random orders.
     """
-    sizes = shared.groupBy("hash").agg(F.count("*").alias("_n"))
-    met = shared.join(sizes, "hash").groupBy("node").agg(F.sum("_n").alias("_met"))
-    shared = shared.join(met, "node")
+    shared = shared.join(shared.groupBy("node").agg(F.count("*").alias("_met")), "node")
     drawn = [F.max_by("node", F.struct("_met", "node"))]
     drawn += [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(1, PARTNERS)]
     offers = shared.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("offers"))
@@ -410,7 +408,6 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     found = connected_components(links)
     # What is left: sets that share a segment and are in different components yet.
     placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(nodes.select("node", "size"), "node")
-    placed = stored(placed, "placed-segments")
     spread = placed.groupBy("hash").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("_n"))
     open_sets = stored(placed.join(spread.where("least <> most").select("hash", "_n"), "hash"), "open-sets")
     left, right = (open_sets.where(F.col("_n") <= SMALL_GROUP).alias(side) for side in ("l", "r"))
