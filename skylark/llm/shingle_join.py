@@ -359,8 +359,7 @@ def _read_nodes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """``node`` and ``shingles`` of the sets ``wanted(node, doc_id)``, read from the texts again."""
     wanted = stored(wanted.select("node", "doc_id"), "compared-sets")
     # A short list goes to every task; beyond that size the texts are dealt out by id instead.
-    short = wanted.count() <= SHORT_LIST
-    read = texts.join(F.broadcast(wanted) if short else wanted, "doc_id").select("node", "text")
+    read = texts.join(_sent(wanted), "doc_id").select("node", "text")
     return read.mapInArrow(_read_sets, "node bigint, shingles binary")
 
 
@@ -372,14 +371,19 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     return _with_both(possible, sets, ["shingles"]).mapInArrow(_similar, "a bigint, b bigint")
 
 
-def _partners(shared: DataFrame) -> DataFrame:
+def _sent(rows: DataFrame) -> DataFrame:
+    """Saved rows of a few numbers, to be joined with very many: a short list goes to every task."""
+    return F.broadcast(rows) if rows.count() <= SHORT_LIST else rows
+
+
+def _partners(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Up to ``PARTNERS`` pairs ``(a, b)`` for each set, with sets that it meets in many segments.
 
     Every segment offers the set that meets others in the most segments, which in a group of
     near-copies is the one with the fewest changes, and the first of its sets in some random orders.
     """
-    shared = shared.join(shared.groupBy("node").agg(F.count("*").alias("_met")), "node")
-    drawn = [F.max_by("node", F.struct("_met", "node"))]
+    shared = shared.join(_sent(nodes.select("node", "met")), "node")
+    drawn = [F.max_by("node", F.struct("met", "node"))]
     drawn += [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(1, PARTNERS)]
     offers = shared.groupBy("hash").agg(F.array_distinct(F.array(*drawn)).alias("offers"))
     met = shared.join(offers, "hash").select(F.col("node").alias("b"), F.explode("offers").alias("a")).where("a <> b")
@@ -396,18 +400,19 @@ def _links(texts: DataFrame, described: DataFrame) -> DataFrame:
     index = texts.mapInArrow(partial(_index, counts=_class_counts(described), buckets=buckets), _HASHES)
     shared = stored(index.groupBy("bucket").applyInArrow(_meet, "hash bigint, node bigint").distinct(), "shared-segments")
 
-    met = shared.select("node").distinct()
-    nodes = documents.where("parts IS NOT NULL").join(met, documents["set_key"] == met["node"], "left_semi")
+    met = shared.groupBy("node").agg(F.count("*").alias("met"))
+    nodes = documents.where("parts IS NOT NULL").join(met, documents["set_key"] == met["node"]).drop("node")
     nodes = nodes.groupBy(F.col("set_key").alias("node")).agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parts").alias("parts")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("parts").alias("parts"), F.first("met").alias("met")
     )
     # A text is read again by its id; sets that no row with an id has are linked with equal ones only.
     nodes = stored(nodes.where("doc_id IS NOT NULL"), "nodes")
 
-    links = stored(_verified(_partners(shared), nodes, texts), "links")
+    links = stored(_verified(_partners(shared, nodes), nodes, texts), "links")
     found = connected_components(links)
     # What is left: sets that share a segment and are in different components yet.
-    placed = shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).join(nodes.select("node", "size"), "node")
+    found = nodes.select("node", "size").join(found, "node", "left").select("node", "size", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(_sent(stored(found, "placed-sets")), "node")
     spread = placed.groupBy("hash").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("_n"))
     open_sets = stored(placed.join(spread.where("least <> most").select("hash", "_n"), "hash"), "open-sets")
     left, right = (open_sets.where(F.col("_n") <= SMALL_GROUP).alias(side) for side in ("l", "r"))
