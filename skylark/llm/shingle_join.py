@@ -48,7 +48,7 @@ LEAST_GROUPS = 48
 # Partners that each set is compared with before all open pairs are.
 PARTNERS = 5
 # Sets that share a segment and are all compared; larger groups go through the finer index.
-SMALL_GROUP = 16
+SMALL_GROUP = 64
 # Changes are counted in this many hashed classes.
 FINE_CLASSES = 1 << 20
 # Least number of parts of the universe by which sets are counted to rule out pairs.
@@ -330,6 +330,7 @@ def _finer_pairs(dense: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFr
     pivots = dense.join(met, "node").groupBy("hash").agg(F.max_by("node", F.struct("_met", "node")).alias("pivot"))
     members = stored(dense.join(pivots, "hash").select("pivot", "node", "component", "size").distinct(), "dense-groups")
     sets = stored(_read_nodes(nodes.join(members.select("node").distinct(), "node"), texts), "dense-sets")
+    centres = members.select(F.col("node").alias("pivot"), F.col("component").alias("centre")).distinct()
     base = sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("base"))
     changed = stored(members.join(sets, "node").join(base, "pivot").mapInArrow(_changes, f"{_CHANGES}, shingles binary"), "changes")
     found = changed.mapInArrow(_count_shingles, "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
@@ -344,7 +345,7 @@ def _finer_pairs(dense: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFr
     apart = (F.col("l.component") != F.col("r.component")) & (F.col("l.node") < F.col("r.node"))
     pairs = left.join(right, F.col("l.change") == F.col("r.change")).where(apart & fits & first)
     return pairs.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).unionAll(
-        members.where("pivot <> node").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
+        members.join(centres, "pivot").where("component <> centre").select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b"))
     )
 
 
