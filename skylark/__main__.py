@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from skylark.plans import archive, events, features, files, posts, topics
+from skylark.plans import archive, events, features, files, posts, search, topics, trends
 from skylark.session import build_session
 from skylark.streaming import plans as streaming
 
-MODULES = (posts, archive, events, features, files, topics, streaming)
+MODULES = (posts, archive, events, features, files, search, topics, trends, streaming)
 
 
 def jobs() -> dict[str, object]:
