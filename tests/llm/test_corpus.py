@@ -257,6 +257,28 @@ def test_ranking_on_held_out_labels(spark, mid_tables, no_documents):
     assert blank.score == 0.5 and blank.predicted == 0
 
 
+def test_ranking_learns_from_all_labels(spark):
+    """Many more labels than one could read at once; the texts are made up for the test."""
+    rows = spark.range(16_000).selectExpr(
+        "id AS doc_id", "cast(id % 4 > 0 AS int) AS quality",
+        "array_join(transform(sequence(1, 12 + id % 7), i -> if(hash(id, i) % 5 = 0 AND id % 4 = 0, '## $', concat('w', hash(id, i) % 1000))), ' ') AS text",
+    )
+    learnt = ranking.fit_ranking(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    measured, names = ranking.with_measures(rows, "text")
+    table = measured.select("quality", "_measures").toPandas()
+    values = np.array(table["_measures"].tolist())
+    weights, kinds = np.array(learnt.weights), table["quality"].to_numpy()
+    # The decision cuts off exactly as many texts as are labelled bad, up to equal scores.
+    raw = values @ weights
+    assert (raw < learnt.threshold - 1e-9).sum() <= 4_000 <= (raw < learnt.threshold + 1e-9).sum()
+    # At the weights, the loss of all 48 million pairs is flat.
+    slope, good, bad = 1e-3 * weights, values[kinds == 1], values[kinds == 0]
+    for own in np.array_split(good, 40):
+        missed = 1 / (1 + np.exp((own @ weights)[:, None] - (bad @ weights)[None, :]))
+        slope += (missed.sum(axis=0) @ bad - missed.sum(axis=1) @ own) / (len(good) * len(bad))
+    assert np.abs(slope).max() < 1e-5
+
+
 def test_top_products(spark, odd_tables):
     table = spark.read.parquet(f"{odd_tables}/embeddings.parquet").select("vec_id", "embedding")
     same = spark.createDataFrame([(1000 + i, [0.5] * 64) for i in range(300)] + [(2000, [float("nan")] * 64), (2050, None)], table.schema)
