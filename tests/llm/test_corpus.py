@@ -103,6 +103,21 @@ def test_token_files_read_back(spark, odd_documents, no_documents, tokenizer_fil
     assert grammar.token_files(spark, no_documents, tokenizer_file).count() == 0
 
 
+def test_shared_passages_become_one_symbol():
+    """Pairs are replaced across words until none is left that occurs twice; the ids are made up."""
+    draw = np.random.default_rng(3)
+    passage = draw.integers(0, 50_000, size=700)
+    texts = [np.concatenate((draw.integers(0, 50_000, size=k), passage)) for k in range(5)] + [np.full(3_000, 7), passage[:0]]
+    ids, bounds = np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts])
+    symbols, ends, rules = grammar.build_grammar(ids, bounds, 50_000)
+    assert grammar.expand(symbols, rules, grammar.symbol_lengths(rules, 50_000)).tolist() == ids.tolist()
+    assert max(np.diff(ends)) < 20 and ends[-1] == ends[-2] == len(symbols)
+    pairs = collections.Counter()
+    for a, b in zip(ends[:-1], ends[1:], strict=True):
+        pairs.update(zip(symbols[a : b - 1].tolist(), symbols[a + 1 : b].tolist(), strict=True))
+    assert max(pairs.values()) == 1
+
+
 def repeated_words(found):
     windows = collections.Counter(tuple(found[i : i + 8]) for i in range(len(found) - 7))
     inside = {i + k for i in range(len(found) - 7) if windows[tuple(found[i : i + 8])] > 1 for k in range(8)}
