@@ -223,6 +223,16 @@ def test_near_copies_of_a_text_that_comes_first_without_id(spark):
     assert found == {(None, 5), (7, 5), (5, 5), (9, 9)}
 
 
+def test_copies_in_several_tasks_do_not_meet(spark):
+    texts = [" ".join(f"text{t}word{k}" for k in range(100)) for t in range(10)]
+    # Eight tasks, each with all ten texts.
+    table = spark.range(80, numPartitions=8).select(F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % 10 + 1).cast("int")).alias("text"))
+    counts = np.zeros(shingle_join.CLASSES, dtype=np.int64)
+    index = table.mapInArrow(lambda batches: shingle_join._index(batches, counts, 4), shingle_join._HASHES)
+    assert index.count() >= 8
+    assert index.groupBy("bucket").applyInArrow(shingle_join._meet, "hash bigint, node bigint").count() == 0
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
