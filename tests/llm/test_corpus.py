@@ -233,6 +233,14 @@ def test_copies_in_several_tasks_do_not_meet(spark):
     assert index.groupBy("bucket").applyInArrow(shingle_join._meet, "hash bigint, node bigint").count() == 0
 
 
+def test_few_segments_propose_partners(spark):
+    near, far = [(16 * h, n) for h in range(4) for n in (1, 2)], [(16 * h + 1, n) for h in range(4) for n in (3, 4)]
+    shared = spark.createDataFrame(near + far, "hash bigint, node bigint")
+    nodes = shared.groupBy("node").agg(F.count("*").alias("met"))
+    assert [tuple(r) for r in shingle_join._partners(shared, nodes).collect()] == [(1, 2)]
+    assert len(shingle_join._parts(np.arange(200, dtype=np.uint64))) < 200
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect())
