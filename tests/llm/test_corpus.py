@@ -21,7 +21,7 @@ import corpus_pipeline
 from skylark.llm import chat, grammar, html_text, mixing, packing, personal_data, quality_rules, ranking, shingle_join, top_products
 from skylark.llm.components import connected_components
 from skylark.llm.shingles import shingle_sets
-from skylark.llm.token_ids import WordEncoder
+from skylark.llm.token_ids import WordEncoder, Words
 
 BLANKS = r"[^\x20\x09-\x0D]+"
 SOURCE = "doc_id bigint, text string, lang string, source string, n_words string"
@@ -118,6 +118,15 @@ def test_shared_passages_become_one_symbol():
     assert max(pairs.values()) == 1
 
 
+def test_pairs_inside_words_are_replaced_once_for_all_their_uses():
+    """Word 0 is used three times, word 1 once; the ids are made up."""
+    words = Words(np.array([5, 6, 7, 8, 9], dtype=np.uint32), np.array([0, 3, 5]), np.array([0, 1, 0, 0]), np.array([0, 2, 4, 4]))
+    symbols, ends, rules = grammar.word_grammar(words, 50_000)
+    assert grammar.expand(symbols, rules, grammar.symbol_lengths(rules, 50_000)).tolist() == [5, 6, 7, 8, 9, 5, 6, 7, 5, 6, 7]
+    assert ends.tolist() == [0, 3, 5, 5] and len(rules) == 2
+    assert symbols[0] == symbols[3] == symbols[4] and symbols[1:3].tolist() == [8, 9]
+
+
 def repeated_words(found):
     windows = collections.Counter(tuple(found[i : i + 8]) for i in range(len(found) - 7))
     inside = {i + k for i in range(len(found) - 7) if windows[tuple(found[i : i + 8])] > 1 for k in range(8)}
