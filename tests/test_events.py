@@ -114,3 +114,17 @@ def test_only_whole_json_objects_are_events(spark):
     assert [r["not_json"] for r in parsed.orderBy("line_no").collect()] == [False] * 3 + [True] * len(damaged)
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_sessions_need_two_shuffles(spark):
+    """Events are added up, then dealt out by customer once; rows are made up for the test."""
+    start = dt.datetime(2024, 1, 1, 10, 0)
+    events = [
+        ("a", 0, "d", "on"), ("a", 29, "d", "off"), ("a", 29, "d", "off"), ("a", 58, "e", "on"), ("a", 88, "d", "on"),
+        ("a", 117, None, "on"), ("b", 10, "d", None), ("b", 39, "", "on"), ("B", 10, "d", "on"), (None, 0, "d", "on"), ("b", None, "d", "on"),
+    ]
+    rows = [(c, None if m is None else start + dt.timedelta(minutes=m), d, a) for c, m, d, a in events]
+    sessions = ev.customer_sessions(spark.createDataFrame(rows, "customer string, time timestamp, device string, action string"))
+    assert sessions._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    found = {(r[0], *((t - start).seconds // 60 for t in r[1:3]), *r[3:]) for r in sessions.collect()}
+    assert found == {("a", 0, 58, 4, 2, 2), ("a", 88, 117, 2, 1, 1), ("b", 10, 39, 2, 2, 1), ("B", 10, 10, 1, 1, 1)}
