op6_top_products query: score queries of a block together

Symptom: the search for the nearest vectors spent most of its CPU time in Python, 374 seconds a GB of embeddings.
Evidence: the pruning product left 98 % of the pairs, and each query then copied and converted nearly all vectors of a block to score them alone; only 0.4 % of the pairs reached the score that answers need.
Fix: where the pruning leaves more than a sixteenth of the pairs, one matrix product scores 128 queries together, in the smallest number type that stays exact; only scores that can still be an answer are sorted. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 224 -> 177 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 6027 -> 1529 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 518 -> 120 s, peak JVM execution memory of a task 191 -> 191 MB; with hot keys, at 0.6 GB of input CPU 170 -> 213 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,7 +28,11 @@ LEAST_BLOCKS = 64
 PART_QUERIES = 20_000
 # Coordinates of the first, pruning product.
 LEADING = 16
-_EXACT_IN_FLOATS = 2.0**52
+QUERIES_AT_ONCE = 128
+# Share of pairs left by the pruning product below which queries are scored one by one.
+FEW_LEFT = 1 / 16
+# Sums of whole numbers below these are exact.
+_EXACT = ((2.0**24, np.float32), (2.0**52, np.float64))
 
 
 def scaled_components(vector: Column, scale: int = 256) -> Column:
@@ -44,20 +48,23 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; floats are exact, and faster, while all sums stay small."""
+    """Exact inner products of whole numbers; floats are exact, and faster, while all sums stay small."""
     most = np.sqrt((queries.astype(float) ** 2).sum(1).max(initial=0) * (vectors.astype(float) ** 2).sum(1).max(initial=0))
-    if most < _EXACT_IN_FLOATS:
-        return (queries.astype(float) @ vectors.T.astype(float)).astype(np.int64)
-    return queries @ vectors.T
+    kind = next((kind for bound, kind in _EXACT if most < bound), np.int64)
+    return queries.astype(kind, copy=False) @ vectors.T.astype(kind, copy=False)
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` highest scores, equal ones by the smaller id."""
-    if len(scores) > k:
-        reach = np.partition(scores, len(scores) - k)[len(scores) - k]
-        near = np.flatnonzero(scores >= reach)
-        return near[np.lexsort((ids[near], -scores[near]))][:k]
-    return np.lexsort((ids, -scores))
+def _best(scores: np.ndarray, left: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` highest scores of each row among those ``left``, equal ones by the smaller id."""
+    many = np.flatnonzero(np.count_nonzero(left, axis=1) > k)
+    if len(many):
+        among = np.where(left[many], scores[many], scores.min())
+        left[many] &= among >= np.partition(among, -k, axis=1)[:, -k, None]
+    row, column = np.nonzero(left)
+    order = np.lexsort((ids[column], -scores[row, column], row))
+    row, column = row[order], column[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[first], column[first]
 
 
 def _route(batches: Iterator[pa.RecordBatch], seed_ids, seed, block_lengths, k, width, parts) -> Iterator[pa.RecordBatch]:
@@ -68,7 +75,7 @@ def _route(batches: Iterator[pa.RecordBatch], seed_ids, seed, block_lengths, k,
             ids, queries = rows.column("vec_id").to_numpy(), _matrix(rows.column("v"), width)
             scores = _products(queries, seed).astype(float)
             scores[ids[:, None] == seed_ids[None, :]] = -np.inf
-            reach = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
+            reach = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
             lengths = np.sqrt((queries.astype(float) ** 2).sum(1))
             # A little slack covers the rounding of the lengths.
             who, block = np.nonzero(lengths[:, None] * block_lengths[None, :] * (1 + 1e-9) + 1e-6 >= reach[:, None])
@@ -82,30 +89,37 @@ def _route(batches: Iterator[pa.RecordBatch], seed_ids, seed, block_lengths, k,
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
+def _leading(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The leading coordinates and the length of the rest; their products are never below those of the vectors."""
+    turned = vectors @ rotation
+    return np.column_stack([turned[:, :LEADING], np.sqrt((turned[:, LEADING:] ** 2).sum(1))])
+
+
 def _search_block(queries: pa.Table, vectors: pa.Table, rotation: np.ndarray, k: int, width: int) -> pa.Table:
     if not queries.num_rows or not vectors.num_rows:
         return _FOUND.empty_table()
     ids, all_vectors = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("v"), width)
-    order = np.argsort(-(all_vectors.astype(float) ** 2).sum(1), kind="stable")
-    ids, all_vectors = ids[order], all_vectors[order]
-    turned = all_vectors @ rotation
-    rest = np.sqrt((turned[:, LEADING:] ** 2).sum(1))
-    found: list[tuple] = []
     query_ids, wanted = queries.column("query_id").to_numpy(), _matrix(queries.column("q"), width)
     reaches = queries.column("reach").to_numpy()
-    for i in range(0, len(query_ids), 128):
-        own, some, reach = query_ids[i : i + 128], wanted[i : i + 128], reaches[i : i + 128]
-        spun = some @ rotation
-        bound = spun[:, :LEADING] @ turned[:, :LEADING].T
-        bound += np.sqrt((spun[:, LEADING:] ** 2).sum(1))[:, None] * rest[None, :]
-        left = bound + 1e-6 * (1 + np.abs(bound)) >= reach[:, None]
-        left &= own[:, None] != ids[None, :]
-        for j in range(len(own)):
-            near = np.flatnonzero(left[j])
+    short = _leading(all_vectors, rotation)
+    longest = np.sqrt((short**2).sum(1).max())
+    found: list[tuple] = []
+    for i in range(0, len(query_ids), QUERIES_AT_ONCE):
+        own, some, reach = (x[i : i + QUERIES_AT_ONCE] for x in (query_ids, wanted, reaches))
+        spun = _leading(some, rotation)
+        # A little slack covers the rounding of the bounds.
+        least = reach - 1e-9 * longest * np.sqrt((spun**2).sum(1)) - 1e-6
+        left = (spun @ short.T >= least[:, None]) & (own[:, None] != ids[None, :])
+        # Where much is left, one product of all queries costs far less than one for each.
+        step = 1 if np.count_nonzero(left) < FEW_LEFT * left.size else len(own)
+        for j in range(0, len(own), step):
+            group = slice(j, j + step)
+            near = np.flatnonzero(left[group].any(axis=0))
             if len(near):
-                scores = _products(some[j : j + 1], all_vectors[near])[0]
-                best = _best(scores, ids[near], k)
-                found.append((np.full(len(best), own[j]), ids[near][best], scores[best]))
+                scores = _products(some[group], all_vectors[near])
+                enough = left[group][:, near] & (scores >= reach[group, None])
+                row, column = _best(scores, enough, ids[near], k)
+                found.append((own[group][row], ids[near][column], scores[row, column].astype(np.int64)))
     if not found:
         return _FOUND.empty_table()
     return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], schema=_FOUND)

@@ -337,6 +337,32 @@ def test_top_products(spark, odd_tables):
     assert top_products.embedding_neighbours(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("scale", [10, 2_000, 20_000_000])
+@pytest.mark.parametrize("apart", [0.0, 10.0])
+def test_block_search_scores_queries_together(monkeypatch, scale, apart):
+    """Vectors around a few centres, with a common vector and a repeated id, against all products."""
+    random = np.random.default_rng(7)
+    centres = random.normal(size=(40, 24)) * apart
+    vectors = np.rint((centres[np.arange(900) % 40] + random.normal(size=(900, 24))) * scale).astype(np.int64)
+    vectors[100:180] = vectors[100]
+    ids = random.permutation(900)
+    ids[1] = ids[0]
+    places = np.arange(0, 900, 3)
+    exact = vectors[places].astype(object) @ vectors.T.astype(object)
+    exact[ids[places][:, None] == ids[None, :]] = -(10**30)
+    wanted = [sorted(zip(-row, ids.tolist(), strict=True))[:5] for row in exact]
+    reach = [float(-best[-1][0]) for best in wanted]
+    calls, products = [], top_products._products
+    monkeypatch.setattr(top_products, "_products", lambda *pair: calls.append(1) or products(*pair))
+    queries = pa.table({"query_id": ids[places], "q": vectors[places].tolist(), "reach": reach})
+    rotation = np.linalg.svd(vectors.astype(float))[2].T
+    found = top_products._search_block(queries, pa.table({"vec_id": ids, "v": vectors.tolist()}), rotation, 5, 24).to_pylist()
+    got = sorted((r["query_id"], -r["score"], r["vec_id"]) for r in found)
+    assert got == sorted((int(i), *pair) for i, best in zip(ids[places], wanted, strict=True) for pair in best)
+    # Little is left to compare of groups far apart, so there each query is scored on its own.
+    assert len(calls) == (len(places) if apart else 3)
+
+
 def test_source_mix(spark, odd_documents, no_documents, monkeypatch):
     rows = [(i, "x" * 400, "en", "big" if i < 3000 else f"s{i % 4}", "") for i in range(3600)]
     table = spark.createDataFrame(rows, SOURCE)
