@@ -321,6 +321,25 @@ def test_ranking_learns_from_all_labels(spark):
     assert np.abs(slope).max() < 1e-5
 
 
+def test_measures_count_like_the_plain_patterns(spark):
+    """Random texts of words, blanks, line ends and letters that are easily taken for others."""
+    random.seed(5)
+    pieces = [*[" "] * 14, *["a"] * 6, "ab", "b", "\n", "\r", "\t", "\x0b", "\x85", "\u2028", "\xa0", "É", "×", "÷", "Þ", "ß", "Z", "[", "@", ".", "\U0001f600", "Ā"]
+    texts = [None, "", " ", "a a", "a a a a", "a a\x85", "ba a ab", *("".join(random.choices(pieces, k=random.randint(1, 60))) for _ in range(3000))]
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id int, text string")
+    measured, names = ranking.with_measures(table, "text")
+    plan = measured._jdf.queryExecution().optimizedPlan().toString()
+    text = F.coalesce("text", F.lit(""))
+    words = F.greatest(F.size(F.array_remove(F.split(text, quality_rules.BLANKS + "+"), "")), F.lit(1))
+    patterns = {"repeated_words": (r"(?<=[\s]|^)([^\s]+) \1(?=\s|$)", 2), "shouted": ("[A-ZÀ-ÖØ-Þ]{2}", 1)}
+    for name, (pattern, weight) in patterns.items():
+        plain = F.least(F.lit(1.0), F.regexp_count(text, F.lit(pattern)) / words * weight)
+        found = measured.select("text", F.col("_measures")[names.index(name)].alias("found"), plain.alias("plain"))
+        assert found.where("found > 0").count() > 100
+        assert found.where("found <> plain").collect() == []
+        assert pattern not in plan
+
+
 def test_top_products(spark, odd_tables):
     table = spark.read.parquet(f"{odd_tables}/embeddings.parquet").select("vec_id", "embedding")
     same = spark.createDataFrame([(1000 + i, [0.5] * 64) for i in range(300)] + [(2000, [float("nan")] * 64), (2050, None)], table.schema)
